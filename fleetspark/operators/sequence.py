@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.session import checkpoint, join_small
+from fleetspark.session import BROADCAST_MAX_ROWS, checkpoint, join_small
 
 POS = "_pos"
 GPOS = "_gpos"
@@ -56,13 +56,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
-def _join_summary(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach a small summary keyed by ``keys`` (null-safe), broadcasting it behind a size check."""
+def _join_summary(df: DataFrame, summary: DataFrame, keys: list[str],
+                  rows: int | None = None) -> DataFrame:
+    """Attach a small summary keyed by ``keys`` (null-safe), broadcasting it behind a size check
+    (``rows`` is its row count when already known)."""
     renamed = summary.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
                              *[c for c in summary.columns if c not in keys])
     cond = reduce(lambda a, b: a & b,
                   [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys])
-    joined = join_small(df, renamed, on=cond, how="left")
+    if rows is None:
+        joined = join_small(df, renamed, on=cond, how="left")
+    else:
+        side = F.broadcast(renamed) if rows <= BROADCAST_MAX_ROWS else renamed
+        joined = df.join(side, on=cond, how="left")
     return joined.drop(*[f"__k_{k}" for k in keys])
 
 
@@ -101,12 +107,11 @@ def sequence(df: DataFrame, group: list[str] | tuple[str, ...], order: list[Colu
         summary = summary.withColumn("_goff", F.coalesce(F.sum("_n").over(w_group), F.lit(0)))
     else:
         summary = summary.join(pid_off.withColumnRenamed("_poff", "_goff"), "_pid")
-    summary = summary.join(pid_off, "_pid").drop("_n")
-
-    n = pid_tot.agg(F.sum("_pn")).first()[0] or 0
-    b = _bucket_rows(df.sparkSession, n, bucket_rows)
+    summary = summary.join(pid_off, "_pid").persist()
+    rows, total = summary.agg(F.count("*"), F.sum("_n")).first()
+    b = _bucket_rows(df.sparkSession, total or 0, bucket_rows)
 
-    out = _join_summary(ordered, summary, ["_pid", *group])
+    out = _join_summary(ordered, summary.drop("_n"), ["_pid", *group], rows)
     out = (out.withColumn(POS, (F.col("_poff") + F.col("_ix")).cast("long"))
               .withColumn(GPOS, (F.col("_goff") + F.col("_ix") - F.col("_ix0")).cast("long"))
               .withColumn(BKT, F.floor(F.col(POS) / F.lit(b)).cast("long"))
@@ -118,6 +123,7 @@ def reindex(seq: Sequence, df: DataFrame) -> Sequence:
     """Dense positions again after ``df`` (rows of ``seq``) lost some rows; the order is kept."""
     g = list(seq.group)
     b = seq.bucket_rows
+    df = checkpoint(df)
     w_in = Window.partitionBy(BKT).orderBy(POS)
     w_in_g = Window.partitionBy(BKT, *g).orderBy(POS)
     local = (df.withColumn("_r", F.row_number().over(w_in) - 1)
@@ -138,7 +144,7 @@ def reindex(seq: Sequence, df: DataFrame) -> Sequence:
               .withColumn(GPOS, (F.col("_goff") + F.col("_rg")).cast("long"))
               .withColumn(BKT, F.floor(F.col(POS) / F.lit(b)).cast("long"))
               .drop("_r", "_rg", "_boff", "_goff"))
-    return seq.with_df(out)
+    return seq.with_df(checkpoint(out))
 
 
 def neighbours(seq: Sequence, cols: list[str], before: int = 1, after: int = 1,
@@ -152,14 +158,17 @@ def neighbours(seq: Sequence, cols: list[str], before: int = 1, after: int = 1,
     b = seq.bucket_rows
     if before > b or after > b:
         raise ValueError("bucket_rows must be at least the neighbour distance")
-    parts = [base.withColumn("_home", F.lit(True))]
+    # Each row goes to its own bucket and, near a bucket edge, also to the bucket beside it
+    # (one pass over the data; the copies are the halo and are dropped after the window).
+    off = F.col(POS) % F.lit(b)
+    targets = F.array(F.col(BKT))
     if before:
-        parts.append(base.filter(F.col(POS) % b >= b - before)
-                     .withColumn(BKT, F.col(BKT) + 1).withColumn("_home", F.lit(False)))
+        targets = F.when(off >= b - before, F.array(F.col(BKT), F.col(BKT) + 1)).otherwise(targets)
     if after:
-        parts.append(base.filter(F.col(POS) % b < after)
-                     .withColumn(BKT, F.col(BKT) - 1).withColumn("_home", F.lit(False)))
-    u = reduce(lambda x, y: x.unionByName(y), parts)
+        targets = F.when(off < after, F.concat(targets, F.array(F.col(BKT) - 1))).otherwise(targets)
+    u = (base.select("*", F.posexplode(targets).alias("_copy", "_tb"))
+         .withColumn(BKT, F.col("_tb")).withColumn("_home", F.col("_copy") == 0)
+         .drop("_copy", "_tb"))
     w = Window.partitionBy(BKT).orderBy(POS)
     grp = list(seq.group) if within_group else []
     exprs = []
@@ -187,26 +196,47 @@ def group_scan(seq: Sequence, df: DataFrame, value: Column, out: str, how: str =
                reverse: bool = False) -> DataFrame:
     """Running ``sum``/``max``/``min`` of ``value`` within each group along the sequence order,
     inclusive of the current row; ``reverse`` runs from the group's end backwards."""
-    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
+    return group_scans(seq, df, [(value, out, how, reverse)])
+
+
+_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def group_scans(seq: Sequence, df: DataFrame, specs) -> DataFrame:
+    """Several running aggregates in one pass; ``specs`` holds (value, out, how, reverse)."""
     g = list(seq.group)
-    order = F.col(POS).desc() if reverse else F.col(POS).asc()
-    w_in = Window.partitionBy(BKT, *g).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    tmp = df.withColumn("_v", value)
-    local = tmp.withColumn("_loc", agg("_v").over(w_in))
-    per_bkt = tmp.groupBy(BKT, *g).agg(agg("_v").alias("_bv"))
-    border = F.col(BKT).desc() if reverse else F.col(BKT).asc()
-    w_c = (Window.partitionBy(*[F.col(c) for c in g]).orderBy(border)
-           .rowsBetween(Window.unboundedPreceding, -1)) if g else \
-        Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bkt.select(BKT, *g, agg("_bv").over(w_c).alias("_carry"))
+    tmp = df
+    for i, (value, _, _, _) in enumerate(specs):
+        tmp = tmp.withColumn(f"_v{i}", value)
+    tmp = checkpoint(tmp)
+    local = tmp
+    per_bkt_aggs = []
+    for i, (_, _, how, reverse) in enumerate(specs):
+        order = F.col(POS).desc() if reverse else F.col(POS).asc()
+        w_in = (Window.partitionBy(BKT, *g).orderBy(order)
+                .rowsBetween(Window.unboundedPreceding, 0))
+        local = local.withColumn(f"_l{i}", _AGG[how](f"_v{i}").over(w_in))
+        per_bkt_aggs.append(_AGG[how](f"_v{i}").alias(f"_b{i}"))
+    per_bkt = tmp.groupBy(BKT, *g).agg(*per_bkt_aggs)
+    carries = []
+    for i, (_, _, how, reverse) in enumerate(specs):
+        border = F.col(BKT).desc() if reverse else F.col(BKT).asc()
+        w_c = (Window.partitionBy(*[F.col(c) for c in g]).orderBy(border) if g
+               else Window.orderBy(border)).rowsBetween(Window.unboundedPreceding, -1)
+        carries.append(_AGG[how](f"_b{i}").over(w_c).alias(f"_c{i}"))
+    carry = per_bkt.select(BKT, *g, *carries)
     joined = _join_summary(local, carry, [BKT, *g])
-    if how == "sum":
-        res = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_loc"), F.lit(0))
-    elif how == "max":
-        res = F.greatest(F.col("_carry"), F.col("_loc"))
-    else:
-        res = F.least(F.col("_carry"), F.col("_loc"))
-    return joined.withColumn(out, res).drop("_v", "_loc", "_carry")
+    for i, (_, out, how, _) in enumerate(specs):
+        c, loc = F.col(f"_c{i}"), F.col(f"_l{i}")
+        if how == "sum":
+            res = F.coalesce(c, F.lit(0)) + F.coalesce(loc, F.lit(0))
+        elif how == "max":
+            res = F.greatest(c, loc)
+        else:
+            res = F.least(c, loc)
+        joined = joined.withColumn(out, res)
+    drop = [f"_{k}{i}" for i in range(len(specs)) for k in "vlc"]
+    return joined.drop(*drop)
 
 
 def dense_positions(df: DataFrame, group: list[str], order: list[Column],

@@ -45,15 +45,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint: materialises ``df`` in the shared folder and cuts lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in a new folder under the shared checkpoint folder
+    and read it back: lineage is cut, a lost executor costs no recomputation of the steps
+    before, and later readers get column pruning and statistics."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/fleetspark-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is checked
     to be at most ``max_rows``; otherwise a shuffle join."""
+    small = small.persist()
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on=on, how=how)
