@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators.sequence import GPOS, sequence
 
 
-def test_quota(counts: dict[int, int], fraction: float = 0.2) -> dict[int, int]:
+def holdout_quota(counts: dict[int, int], fraction: float = 0.2) -> dict[int, int]:
     """Test rows per label: floor or ceiling of the proportional share, summing to
     ceil(fraction * n)."""
     n = sum(counts.values())
@@ -35,7 +35,7 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "reading_id
                      fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``split``: 'test' or 'train'."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    quota = test_quota(counts, fraction)
+    quota = holdout_quota(counts, fraction)
     ranked = sequence(df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))), [label],
                       [F.col("_h").asc(), F.col(key).asc()]).df
     q = F.lit(None).cast("long")
