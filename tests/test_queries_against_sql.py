@@ -17,7 +17,8 @@ def _pairs():
         for name in dir(sql):
             if name.endswith("_SQL") and not name.startswith("_"):
                 fn = name[:-4].lower()
-                if hasattr(jobs, fn):
+                job = getattr(jobs, fn, None)
+                if job is not None and getattr(job, "__module__", "") == jobs.__name__:
                     out.append((m, fn, getattr(jobs, fn), getattr(sql, name)))
     return out
 
