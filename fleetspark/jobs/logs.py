@@ -36,8 +36,8 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_min_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = logs.scan_raw_logs(read_table(spark, data_dir, "log_lines"))
-    return logs.filter_min_fields(raw).select("source_file", "seq", "n_present")
+    return logs.usable_lines(read_table(spark, data_dir, "log_lines")).select(
+        "source_file", "seq", "n_present")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,7 @@ def coerce_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_valid_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = logs.filter_min_fields(logs.scan_raw_logs(read_table(spark, data_dir, "log_lines")))
-    typed = logs.coerce_numeric(raw)
+    typed = logs.coerce_numeric(logs.usable_lines(read_table(spark, data_dir, "log_lines")))
     return typed.filter(plan.valid_fix()).select("source_file", "seq", "latitude", "longitude",
                                                   "ts_ms")
 

@@ -25,6 +25,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,11 +90,15 @@ def sequence(df: DataFrame, group: list[str] | tuple[str, ...], order: list[Colu
     """Number rows by ``(group asc nulls last, *order)``; ``order`` must make the key unique."""
     group = tuple(group)
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
+    # The range partitioner samples its input before the sort reads it again: keep the input
+    # for both passes instead of computing it twice.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (df.orderBy(*keys)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_ix", F.monotonically_increasing_id()
                            - F.col("_pid").cast("long") * F.lit(1 << 33)))
     ordered = checkpoint(ordered)
+    df.unpersist()
 
     per_part = ordered.groupBy("_pid", *group).agg(F.count("*").alias("_n"),
                                                     F.min("_ix").alias("_ix0"))

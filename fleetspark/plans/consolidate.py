@@ -33,7 +33,7 @@ class Consolidation:
 
 def usable_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Parsed lines with at least five fields, of the given files (all files when None)."""
-    raw = logs.filter_min_fields(logs.scan_raw_logs(lines))
+    raw = logs.usable_lines(lines)
     if files is not None:
         raw = raw.join(files.select("source_file").distinct(), "source_file", "left_semi")
     return raw
@@ -41,9 +41,8 @@ def usable_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
 def processable_files_rows(lines: DataFrame) -> DataFrame:
     """Usable rows of every file without an over-wide line, listed or not."""
-    raw = logs.scan_raw_logs(lines)
-    ok = raw.join(logs.too_wide_files(raw), "source_file", "left_anti")
-    return logs.filter_min_fields(ok)
+    wide = logs.too_wide_files(logs.scan_raw_logs(lines))
+    return logs.usable_lines(lines).join(wide, "source_file", "left_anti")
 
 
 def cut_duty_periods(lines: DataFrame, listing: DataFrame, manifest: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.parsing import null_token, to_double, to_flag, to_int_trunc, to_long_trunc
-from fleetspark.schema import LOG_FIELDS
+from fleetspark.schema import LOG_FIELDS, NULL_TOKENS
 
 MIN_PRESENT = 5
 MAX_FIELDS = 8
@@ -32,11 +32,26 @@ def with_present_count(raw: DataFrame) -> DataFrame:
     return raw.withColumn("n_present", n.cast("int"))
 
 
+def present_in_line(line) -> "F.Column":
+    """Fields present among the first eight of a raw line, from a single split (a filter on this
+    count stays cheap when the optimizer pushes it below the field projection)."""
+    head = F.slice(F.split(line, ";", -1), 1, len(LOG_FIELDS))
+    return F.aggregate(head, F.lit(0),
+                       lambda acc, x: acc + F.when(x.isin(NULL_TOKENS), 0).otherwise(1))
+
+
 def filter_min_fields(raw: DataFrame, min_present: int = MIN_PRESENT) -> DataFrame:
     """Rows with at least ``min_present`` of the eight fields present, before any typing."""
     return with_present_count(raw).filter(F.col("n_present") >= min_present)
 
 
+def usable_lines(lines: DataFrame, min_present: int = MIN_PRESENT) -> DataFrame:
+    """Raw lines with at least ``min_present`` fields present, judged on the text, then parsed."""
+    kept = lines.filter((F.col("line") != F.lit("")) & (present_in_line(F.col("line"))
+                                                        >= min_present))
+    return with_present_count(scan_raw_logs(kept))
+
+
 def coerce_numeric(raw: DataFrame) -> DataFrame:
     """Numbers from text: doubles for height, coordinates and speed; ts_ms as bigint."""
     return raw.select(
