@@ -38,7 +38,8 @@ def motion_features(seq: Sequence, df: DataFrame | None = None,
     last rows as one continuous sequence.
     """
     g = list(seq.group)
-    n = neighbours(seq, MOTION_INPUTS + g, before=2, after=0, within_group=False, df=df)
+    n = neighbours(seq, MOTION_INPUTS + g, before=2, after=0,
+                   within_group=not rolling_across_groups, df=df)
     same1 = F.col("_has_prev1")
     same2 = F.col("_has_prev2")
     for c in g:

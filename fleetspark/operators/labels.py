@@ -15,10 +15,12 @@ from fleetspark.operators.sequence import GPOS, Sequence, group_scans, neighbour
 MIN_RUN = 3
 
 
-def vehicle_sequence(readings: DataFrame, bucket_rows: int | None = None) -> Sequence:
+def vehicle_sequence(readings: DataFrame, bucket_rows: int | None = None,
+                     across_groups: bool = False) -> Sequence:
     """Readings of each ``vehicle_id`` (exact text) by ``ts_ms`` nulls last, then reading_id."""
     return sequence(readings, ["vehicle_id"],
-                    [F.col("ts_ms").asc_nulls_last(), F.col("reading_id").asc()], bucket_rows)
+                    [F.col("ts_ms").asc_nulls_last(), F.col("reading_id").asc()], bucket_rows,
+                    across_groups)
 
 
 def _bridge(before: Column, here: Column, after: Column, outer: int, inner: int) -> Column:

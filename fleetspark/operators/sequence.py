@@ -47,9 +47,13 @@ class Sequence:
     df: DataFrame
     group: tuple[str, ...]
     bucket_rows: int
+    whole_groups: bool = False   # every group is its own bucket (all groups are small)
 
     def with_df(self, df: DataFrame) -> "Sequence":
-        return Sequence(df, self.group, self.bucket_rows)
+        return Sequence(df, self.group, self.bucket_rows, self.whole_groups)
+
+    def bucket_keys(self) -> list[str]:
+        return [BKT, *self.group] if self.whole_groups else [BKT]
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
@@ -86,13 +90,29 @@ def _bucket_rows(spark, n: int, bucket_rows: int | None) -> int:
 
 
 def sequence(df: DataFrame, group: list[str] | tuple[str, ...], order: list[Column],
-             bucket_rows: int | None = None) -> Sequence:
-    """Number rows by ``(group asc nulls last, *order)``; ``order`` must make the key unique."""
+             bucket_rows: int | None = None, across_groups: bool = False) -> Sequence:
+    """Number rows by ``(group asc nulls last, *order)``; ``order`` must make the key unique.
+
+    When a size check finds every group small enough for one task, each group is numbered by a
+    plain window and is its own bucket. ``across_groups`` asks for the numbering over all groups
+    (needed when neighbours are taken across group boundaries)."""
     group = tuple(group)
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
-    # The range partitioner samples its input before the sort reads it again: keep the input
-    # for both passes instead of computing it twice.
+    # The input is read twice (a size check or the range partitioner's sample, then the sort):
+    # keep it instead of computing it twice.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    forced = bucket_rows or df.sparkSession.conf.get(BUCKET_ROWS_CONF, None)
+    if group and not forced and not across_groups:
+        largest = (df.groupBy(*group).count().agg(F.max("count")).first()[0]) or 0
+        if largest <= MAX_BUCKET_ROWS:
+            # Every group fits one task: a plain window per group, each group one bucket.
+            w = Window.partitionBy(*[F.col(g) for g in group]).orderBy(*order)
+            out = (df.withColumn(GPOS, (F.row_number().over(w) - 1).cast("long"))
+                     .withColumn(POS, F.col(GPOS))
+                     .withColumn(BKT, F.xxhash64(*[F.col(g) for g in group])))
+            out = checkpoint(out)
+            df.unpersist()
+            return Sequence(out, group, MAX_BUCKET_ROWS + 1, whole_groups=True)
     ordered = (df.orderBy(*keys)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_ix", F.monotonically_increasing_id()
@@ -128,6 +148,11 @@ def reindex(seq: Sequence, df: DataFrame) -> Sequence:
     """Dense positions again after ``df`` (rows of ``seq``) lost some rows; the order is kept."""
     g = list(seq.group)
     b = seq.bucket_rows
+    if seq.whole_groups:
+        w = Window.partitionBy(BKT, *g).orderBy(POS)
+        out = (df.withColumn(GPOS, (F.row_number().over(w) - 1).cast("long"))
+                 .withColumn(POS, F.col(GPOS)))
+        return seq.with_df(checkpoint(out))
     df = checkpoint(df)
     w_in = Window.partitionBy(BKT).orderBy(POS)
     w_in_g = Window.partitionBy(BKT, *g).orderBy(POS)
@@ -165,16 +190,23 @@ def neighbours(seq: Sequence, cols: list[str], before: int = 1, after: int = 1,
         raise ValueError("bucket_rows must be at least the neighbour distance")
     # Each row goes to its own bucket and, near a bucket edge, also to the bucket beside it
     # (one pass over the data; the copies are the halo and are dropped after the window).
-    off = F.col(POS) % F.lit(b)
-    targets = F.array(F.col(BKT))
-    if before:
-        targets = F.when(off >= b - before, F.array(F.col(BKT), F.col(BKT) + 1)).otherwise(targets)
-    if after:
-        targets = F.when(off < after, F.concat(targets, F.array(F.col(BKT) - 1))).otherwise(targets)
-    u = (base.select("*", F.posexplode(targets).alias("_copy", "_tb"))
-         .withColumn(BKT, F.col("_tb")).withColumn("_home", F.col("_copy") == 0)
-         .drop("_copy", "_tb"))
-    w = Window.partitionBy(BKT).orderBy(POS)
+    if seq.whole_groups:
+        u = base.withColumn("_home", F.lit(True))
+    else:
+        off = F.col(POS) % F.lit(b)
+        targets = F.array(F.col(BKT))
+        if before:
+            targets = F.when(off >= b - before,
+                             F.array(F.col(BKT), F.col(BKT) + 1)).otherwise(targets)
+        if after:
+            targets = F.when(off < after,
+                             F.concat(targets, F.array(F.col(BKT) - 1))).otherwise(targets)
+        u = (base.select("*", F.posexplode(targets).alias("_copy", "_tb"))
+             .withColumn(BKT, F.col("_tb")).withColumn("_home", F.col("_copy") == 0)
+             .drop("_copy", "_tb"))
+    w = Window.partitionBy(*seq.bucket_keys()).orderBy(POS)
+    if seq.whole_groups and not within_group:
+        raise ValueError("neighbours across groups need a sequence numbered over all groups")
     grp = list(seq.group) if within_group else []
     exprs = []
 
@@ -222,6 +254,10 @@ def group_scans(seq: Sequence, df: DataFrame, specs) -> DataFrame:
                 .rowsBetween(Window.unboundedPreceding, 0))
         local = local.withColumn(f"_l{i}", _AGG[how](f"_v{i}").over(w_in))
         per_bkt_aggs.append(_AGG[how](f"_v{i}").alias(f"_b{i}"))
+    if seq.whole_groups:
+        for i, (_, out, _, _) in enumerate(specs):
+            local = local.withColumn(out, F.col(f"_l{i}"))
+        return local.drop(*[f"_{k}{i}" for i in range(len(specs)) for k in "vl"])
     per_bkt = tmp.groupBy(BKT, *g).agg(*per_bkt_aggs)
     carries = []
     for i, (_, _, how, reverse) in enumerate(specs):

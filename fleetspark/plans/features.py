@@ -56,14 +56,14 @@ def build_features_global(readings: DataFrame, bucket_rows: int | None = None) -
     across vehicle boundaries; deltas, heading and height change still restart per vehicle."""
     filled = (fill_label_gaps_global(readings, bucket_rows)
               .filter(F.col("vehicle_id").isNotNull()).select(*READING_COLUMNS))
-    seq = labels.vehicle_sequence(filled, bucket_rows)
+    seq = labels.vehicle_sequence(filled, bucket_rows, across_groups=True)
     kept = labels.filter_short_runs(seq).select(*READING_COLUMNS, "_pos", "_gpos", "_bkt")
     kept_seq = reindex(seq, kept)
     return _finish(feat.motion_features(kept_seq, rolling_across_groups=True))
 
 
 def rolling_means_global(readings: DataFrame, bucket_rows: int | None = None) -> DataFrame:
-    seq = labels.vehicle_sequence(forklift_readings(readings), bucket_rows)
+    seq = labels.vehicle_sequence(forklift_readings(readings), bucket_rows, across_groups=True)
     return feat.motion_features(seq, rolling_across_groups=True).select(
         "reading_id", "speed_rolling", "height_rolling")
 

@@ -34,8 +34,9 @@ def _plain(df):
 def test_positions_neighbours_and_scans_match_plain_windows(spark):
     df = _df(spark)
     want = {r["id"]: r for r in _plain(df).collect()}
-    for bucket in (4, 5, 7, 1000):
+    for bucket in (4, 5, 7, 1000, None):
         seq = sequence(df, ["g"], [F.col("ts").asc_nulls_last(), F.col("id").asc()], bucket)
+        assert seq.whole_groups == (bucket is None)
         n = neighbours(seq, ["v"], before=2, after=1)
         n = group_scans(seq, n, [(F.coalesce(F.col("v"), F.lit(0)), "cs", "sum", False)])
         got = {r["id"]: r for r in n.collect()}
