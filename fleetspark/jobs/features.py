@@ -115,3 +115,11 @@ def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     f = plan.build_features(_readings(spark, data_dir))
     return f.select("reading_id", F.col("loaded").alias("label"), *CATEGORICAL_FEATURES,
                     *INTERVAL_FEATURES, *NUMERIC_FEATURES)
+
+
+def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and UTC day, over all categories: readings, share on duty, share loaded and
+    metres moved, for fleet utilisation reports."""
+    rows = _readings(spark, data_dir).filter(F.col("vehicle_id").isNotNull()).select(
+        "reading_id", "vehicle_id", "loaded", "onduty", "ts_ms", "latitude", "longitude")
+    return feat.daily_summary(labels.vehicle_sequence(rows))

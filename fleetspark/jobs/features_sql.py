@@ -130,3 +130,18 @@ SELECT_MODEL_COLUMNS_SQL = (
     f"minute, speed, height, weekday, angle, height_diff, speed_rolling, height_rolling "
     f"FROM ({BUILD_FEATURES_SQL}) f"
 )
+
+_STEP = (
+    "CASE WHEN latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 "
+    "AND pla BETWEEN -90 AND 90 AND plo BETWEEN -180 AND 180 THEN 2 * 6371008.8 * asin(sqrt(least("
+    "1.0, pow(sin((radians(latitude) - radians(pla)) / 2), 2) + cos(radians(pla)) * "
+    "cos(radians(latitude)) * pow(sin((radians(longitude) - radians(plo)) / 2), 2)))) END"
+)
+VEHICLE_DAILY_SUMMARY_SQL = (
+    f"SELECT vehicle_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, "
+    f"CAST(count(*) AS BIGINT) AS n_readings, 100.0 * count(*) FILTER (WHERE onduty = 1) / count(*) "
+    f"AS onduty_pct, 100.0 * count(*) FILTER (WHERE loaded = 1) / count(loaded) AS loaded_pct, "
+    f"COALESCE(sum({_STEP}), 0.0) AS moved_m FROM (SELECT *, lag(latitude) OVER w AS pla, "
+    f"lag(longitude) OVER w AS plo FROM duty_readings WHERE vehicle_id IS NOT NULL "
+    f"WINDOW w AS ({_W})) t WHERE ts_ms IS NOT NULL GROUP BY vehicle_id, day"
+)

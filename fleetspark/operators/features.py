@@ -80,3 +80,42 @@ def time_features(df: DataFrame, ms_col: str = "ts_ms", with_ts: bool = False) -
     for name in (["ts"] if with_ts else []) + ["hour", "minute", "second", "weekday"]:
         out = out.withColumn(name, parts[name])
     return out
+
+
+EARTH_RADIUS_M = 6371008.8
+
+
+def _valid_fix(lat: Column, lon: Column) -> Column:
+    return lat.between(-90, 90) & lon.between(-180, 180)
+
+
+def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in metres on a sphere of the mean Earth radius."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp = p2 - p1
+    dl = F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+def daily_summary(seq: Sequence) -> DataFrame:
+    """Per vehicle and UTC day: readings, percent on duty, percent loaded (of known labels) and
+    metres moved since the previous reading of the same vehicle (both fixes valid; a step is
+    counted on the day of its later reading). Readings without a time have no day."""
+    n = neighbours(seq, ["latitude", "longitude"], before=1, after=0)
+    step = F.when(_valid_fix(F.col("latitude"), F.col("longitude"))
+                  & _valid_fix(F.col("prev1_latitude"), F.col("prev1_longitude")),
+                  haversine_m(F.col("prev1_latitude"), F.col("prev1_longitude"),
+                              F.col("latitude"), F.col("longitude")))
+    parts = time_parts(F.col("ts_ms"))
+    day = F.to_date(parts["ts"])
+    return (n.withColumn("day", day).withColumn("_step", step)
+            .filter(F.col("day").isNotNull())
+            .groupBy("vehicle_id", "day")
+            .agg(F.count("*").alias("n_readings"),
+                 (F.lit(100.0) * F.count_if(F.col("onduty") == 1) / F.count("*")).alias("onduty_pct"),
+                 (F.lit(100.0) * F.count_if(F.col("loaded") == 1)
+                  / F.count("loaded")).alias("loaded_pct"),
+                 F.coalesce(F.sum("_step"), F.lit(0.0)).alias("moved_m"))
+            .select("vehicle_id", "day", F.col("n_readings").cast("long"), "onduty_pct",
+                    "loaded_pct", "moved_m"))
