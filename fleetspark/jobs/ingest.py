@@ -91,7 +91,9 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates and appends all uploads to a new table seeded with the stored rows."""
     files, lines = _uploads(spark, data_dir)
-    return plan.ingest_batch(files, lines, _table(spark, data_dir)).verdicts
+    table = _table(spark, data_dir)
+    done = plan.ingest_batch(files, lines, table, report_dir=f"{table.root}-reports")
+    return done.verdicts
 
 
 def append_vehicle_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def consolidate_fleet(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
         rows = rows.persist()
     paths = write_consolidated(rows, out_dir) if out_dir is not None else []
     status = logs.select_fleet_files(manifest, listing)
-    return ConsolidationReport(
+    report = ConsolidationReport(
         rows=rows,
         retention=duty.retention_by_file(cut.marked),
         summary=category_summary(rows),
@@ -109,6 +109,13 @@ def consolidate_fleet(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
         quarantined=logs.quarantine_bad_files(manifest, listing, logs.scan_all_lines(lines)),
         paths=paths,
     )
+    if out_dir is not None:
+        base = f"{out_dir.rstrip('/')}/_reports"
+        report.retention.write.parquet(f"{base}/retention_by_file")
+        report.summary.write.parquet(f"{base}/category_summary")
+        report.missing.write.parquet(f"{base}/missing_files")
+        report.quarantined.write.parquet(f"{base}/skipped_files")
+    return report
 
 
 def clean_strict(lines: DataFrame, listing: DataFrame, manifest: DataFrame,

@@ -64,6 +64,10 @@ def train_and_evaluate(readings: DataFrame, model_dir: str,
     scored = checkpoint(scored)
     evaluated = scored.select(F.lit("holdout").alias("run_name"), "label", "prediction",
                               F.col("probability").alias("score"))
+    # The evaluation is kept beside the model: confusion counts and the per-class report.
+    metrics.confusion_matrix(evaluated).write.parquet(f"{model_dir}_evaluation/confusion_matrix")
+    metrics.classification_report(evaluated).write.parquet(
+        f"{model_dir}_evaluation/classification_report")
     pcm = metrics.positive_class_metrics(evaluated).first()
     n_test = test.count()
     n_rows = neg + pos
