@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators import ingest as ops
 from fleetspark.plans import ingest as plan
 from fleetspark.schema import UPLOAD_FIELDS, VALUE_COLUMNS
-from fleetspark.session import work_dir
+from fleetspark.session import checkpoint, work_dir
 from fleetspark.sources.vehicle_table import VehicleTable
 from fleetspark.tables import read_table
 
@@ -63,7 +63,9 @@ def land_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted(spark, data_dir):
-    cast = ops.cast_rows(ops.accepted_lines(*_uploads(spark, data_dir)))
+    # Typed rows are materialised once: later joins on the eight values then plan over a plain
+    # scan instead of the whole parsing expression tree.
+    cast = checkpoint(ops.cast_rows(ops.accepted_lines(*_uploads(spark, data_dir))))
     return cast.filter(F.col("accepted"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.parsing import (null_token, to_bool_word, to_decimal_double,
                                           to_timestamp_text)
 from fleetspark.schema import UPLOAD_FIELDS, UPLOAD_HEADER, VALUE_COLUMNS
+from fleetspark.session import checkpoint, join_small
 
 # Split on commas outside double quotes (standard CSV quoting).
 _CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -91,10 +92,13 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Split data lines of uploads whose verdict is 'ok', with their arrival time."""
+    """Split data lines of uploads whose verdict is 'ok', with their arrival time.
+
+    The split fields are materialised, so that typing them works on plain columns rather than
+    on the splitting expressions, which would be repeated for every use of a field."""
     ok = upload_verdicts(files, lines).filter(F.col("status") == "ok").select("upload_id",
                                                                              "arrived_at")
-    return split_fields(data_lines(lines).join(ok, "upload_id"))
+    return checkpoint(split_fields(data_lines(lines).join(ok, "upload_id")))
 
 
 def _missing_any() -> Column:
@@ -159,8 +163,33 @@ def stored_keys_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return keys.filter(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
 
 
-def mark_stored(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Adds ``stored``: the row equals a stored row on all eight values."""
+# A tuple with more copies than this is "hot": its copies are matched by a broadcast join.
+HOT_COPIES = 1_000_000
+
+
+def tuple_flags(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct eight-value tuples of the accepted rows (first occurrence, copies) with
+    ``stored``: the stored table holds an equal row. Both sides of the join have unique keys."""
     keys = stored_keys_in_range(stored, accepted).distinct().withColumn("_in", F.lit(True))
-    return (accepted.join(keys, VALUE_COLUMNS, "left")
+    return (dedupe_rows(accepted).join(keys, VALUE_COLUMNS, "left")
             .withColumn("stored", F.coalesce(F.col("_in"), F.lit(False))).drop("_in"))
+
+
+def attach_tuple_facts(rows: DataFrame, facts: DataFrame, cols: list[str],
+                       hot_copies: int = HOT_COPIES) -> DataFrame:
+    """Join rows to per-tuple ``facts`` (one row per eight-value tuple, with ``n_copies``).
+
+    One tuple may be copied into a large share of all rows, which a shuffle join would send to
+    a single task. Tuples with more than ``hot_copies`` copies are at most rows / hot_copies, so
+    they are broadcast (behind a size check) and matched map-side; only the others shuffle."""
+    facts = facts.select(*VALUE_COLUMNS, *cols, "n_copies")
+    hot = facts.filter(F.col("n_copies") > hot_copies).drop("n_copies")
+    cold = facts.filter(F.col("n_copies") <= hot_copies).drop("n_copies")
+    hot_part = join_small(rows, hot, VALUE_COLUMNS, "inner")
+    cold_rows = rows.join(F.broadcast(hot.select(*VALUE_COLUMNS)), VALUE_COLUMNS, "left_anti")
+    return hot_part.unionByName(cold_rows.join(cold, VALUE_COLUMNS, "inner"))
+
+
+def mark_stored(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Adds ``stored`` to every accepted row: it equals a stored row on all eight values."""
+    return attach_tuple_facts(accepted, tuple_flags(accepted, stored), ["stored"])

@@ -115,3 +115,17 @@ def test_text_landing_keeps_spelling(spark):
     rows = landed.landed.orderBy("id").collect()
     assert [(r["id"], r["line_no"], r["ffid"]) for r in rows] == [(1, 2, "F1 "), (2, 3, "F1")]
     assert sorted(r["reason"] for r in landed.rejects.collect()) == ["duplicate", "missing_value"]
+
+
+def test_hot_copies_are_matched_like_the_rest(spark):
+    hot = ["H,1,true,false,2025-03-01,1,2,3"] * 6
+    f, ln = _uploads(spark, [("h.csv", [UPLOAD_HEADER] + hot + VALID[:2])])
+    accepted = ops.cast_rows(ops.accepted_lines(f, ln)).filter("accepted")
+    stored = spark.createDataFrame([], VEHICLE_TABLE_SCHEMA)
+    facts = ops.tuple_flags(accepted, stored)
+    split = ops.attach_tuple_facts(accepted, facts, ["stored"], hot_copies=2)
+    plain = accepted.join(facts.select(*ops.VALUE_COLUMNS, "stored"), ops.VALUE_COLUMNS)
+    key = ["upload_id", "line_no", "stored"]
+    assert sorted(tuple(r) for r in split.select(*key).collect()) == \
+        sorted(tuple(r) for r in plain.select(*key).collect())
+    assert split.count() == 8
