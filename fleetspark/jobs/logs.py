@@ -124,5 +124,8 @@ def write_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, _ = plan.clean_strict(*_inputs(spark, data_dir))
+    """The strict cleaner's rows; its per-file report (rows before and after) is written to a
+    fresh working folder."""
+    kept, report = plan.clean_strict(*_inputs(spark, data_dir))
+    report.write.parquet(f"{work_dir(spark, 'clean_strict')}/rows_per_file")
     return kept

@@ -131,8 +131,13 @@ def clean_strict(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
     tagged = marked.select("source_file", "seq", *TELEMETRY_COLUMNS, "keep").join(files,
                                                                                 "source_file")
     kept = tagged.filter(F.col("keep")).select(*ROW_COLUMNS)
-    report = (tagged.groupBy("category", "source_file")
-              .agg(F.count("*").alias("rows_before"), F.count_if("keep").alias("rows_after")))
+    before = typed.groupBy("source_file").agg(F.count("*").alias("rows_before"))
+    after = kept.groupBy("category", "source_file").agg(F.count("*").alias("rows_after"))
+    report = (files.join(before, "source_file", "left").join(after, ["category", "source_file"],
+                                                             "left")
+              .select("category", "source_file",
+                      F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
+                      F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after")))
     return kept, report
 
 
