@@ -11,7 +11,11 @@ from fleetspark.llm.exact_copies import exact_copies
 from fleetspark.llm.mixing import fit_mixture, sample_mixture, text_form, word_count
 from fleetspark.llm.near_copies import near_copies
 from fleetspark.llm.passages import remove_repeated_passages
+from fleetspark.llm.personal import find_personal_data
 from fleetspark.llm.quality import fit_quality, score_quality
+from fleetspark.llm.secrets import scan_history
+from fleetspark.llm.spans import spans_text
+from fleetspark.llm.url_filter import build_cascade, host_and_path, longest_rule, mark_listed
 from fleetspark.tables import read_table
 
 # Shares of all words in the training mixture. Sources are evened out by the square root of their
@@ -23,6 +27,11 @@ MIXTURE = {
 }
 # Documents that score less are rejected.
 QUALITY_THRESHOLD = 0.3
+# Rules for pages, by host (with all subdomains) and beginning of the path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+# A host is put on the block list if its name has one of these words.
+BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
 
 def held_out() -> Column:
@@ -78,3 +87,36 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = fit_mixture(docs, MIXTURE, word_count())
     return sample_mixture(docs, factors).select(
         "doc_id", "source", "lang", "topic", word_count().alias("n_words"), "probability", "sampled")
+
+
+def _span_columns(spans: Column, strict: tuple[str, ...]) -> list[Column]:
+    """Counts and a digest of the spans of strict kinds, and all spans as text."""
+    own = F.filter(spans, lambda s: s["kind"].isin(*strict))
+    counts = [F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in strict]
+    return [*counts, F.sha2(spans_text(own), 256).alias("base_sha256"), spans_text(spans).alias("spans")]
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document; equal texts are scanned once."""
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("path"), "text")
+    _, found = scan_history(docs)
+    return found.select(F.col("path").alias("doc_id"), *_span_columns(F.col("spans"), ("assign", "access", "hex")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails, addresses, card and phone numbers in every document."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_columns(F.col("spans"), ("email", "ip", "card", "phone")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page: by the longest rule that fits, else by the host block list."""
+    host, path = host_and_path(F.col("url"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", host.alias("host"), path.alias("path"))
+    hosts = pages.select(F.col("host").alias("key")).distinct()
+    blocked = hosts.where(F.col("key").rlike(rf"(^|[.-])({'|'.join(BLOCKED_WORDS)})([.-]|$)"))
+    judged = mark_listed(pages, "host", build_cascade(blocked, hosts)).withColumn(
+        "rule", longest_rule(F.col("host"), F.col("path"), URL_RULES))
+    by_rule = F.create_map(*[F.lit(x) for rule in URL_RULES.items() for x in rule])[F.col("rule")]
+    return judged.select("page_id", "host", "path", "rule",
+                         F.coalesce(by_rule, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))
