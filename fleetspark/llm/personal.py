@@ -125,8 +125,8 @@ def _classifier(found: DataFrame, least: float) -> Callable[[Column], Column]:
                         .agg(F.count("*").cast("double").alias("n")))
     if counts.isEmpty():
         return lambda span: F.lit(False)
-    rates = F.broadcast(_reliabilities(counts))  # one row
-    share = counts.join(rates, F.lit(True)).withColumn("yes", _likelihood(lambda v: F.col(v), F.col("rates")))
+    share = counts.withColumn("rates", _reliabilities(counts).scalar()).withColumn(
+        "yes", _likelihood(lambda v: F.col(v), F.col("rates")))
     rows = share.select(*features, F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("yes")).alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("yes"))).alias("weight")))).alias("x"))
