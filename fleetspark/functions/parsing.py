@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fleetspark.schema import FALSE_WORDS, NULL_TOKENS, TRUE_WORDS
 
 # Optional sign, digits with at most one decimal point (at least one digit), optional exponent.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A numeral without exponent: its integer part is exact as text.
+PLAIN_PATTERN = r"^([+-]?[0-9]*)(\.[0-9]*)?\z"
 # A decimal numeral without exponent; blanks around it are allowed.
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 # yyyy-MM-dd, optionally followed by 'T' or one space and HH:mm:ss[.fraction].
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?)?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?)?\z"
 
 _LONG_MIN = -(2 ** 63)
 _LONG_MAX = 2 ** 63 - 1
@@ -35,11 +36,12 @@ def to_double(c: Column) -> Column:
 
 def to_long_trunc(c: Column) -> Column:
     """Numeric text truncated toward zero to a bigint; null if not numeric or out of range."""
-    as_int = F.when(c.rlike(INTEGER_PATTERN), c.try_cast("long"))
+    whole = F.regexp_extract(c, PLAIN_PATTERN, 1)
+    exact = F.when(whole.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(whole.try_cast("long"))
     d = to_double(c)
     from_double = F.when((d >= F.lit(float(_LONG_MIN))) & (d < F.lit(float(_LONG_MAX))),
                          d.try_cast("long"))
-    return F.when(c.rlike(INTEGER_PATTERN), as_int).otherwise(from_double)
+    return F.when(is_numeric(c) & c.rlike(PLAIN_PATTERN), exact).otherwise(from_double)
 
 
 def to_int_trunc(c: Column) -> Column:

@@ -10,6 +10,7 @@ from fleetspark.operators import features as feat
 from fleetspark.operators import labels
 from fleetspark.operators.sequence import sequence
 from fleetspark.plans import features as plan
+from fleetspark.plans.training import feature_table
 from fleetspark.schema import CATEGORICAL_FEATURES, INTERVAL_FEATURES, NUMERIC_FEATURES
 from fleetspark.session import use_utc
 from fleetspark.tables import read_table
@@ -104,7 +105,8 @@ def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.build_features(_readings(spark, data_dir))
+    """The feature table, saved for training."""
+    return feature_table(_readings(spark, data_dir))
 
 
 def build_features_global(spark: SparkSession, data_dir: str) -> DataFrame:

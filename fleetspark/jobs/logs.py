@@ -32,7 +32,7 @@ def select_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, listing, manifest = _inputs(spark, data_dir)
-    return logs.quarantine_bad_files(manifest, listing, logs.scan_all_lines(lines))
+    return logs.quarantine_bad_files(manifest, listing, logs.file_facts(lines))
 
 
 def filter_min_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +111,7 @@ def write_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     report = plan.consolidate_fleet(*_inputs(spark, data_dir),
                                     out_dir=work_dir(spark, "consolidated"))
     back = []
-    for path in report.paths:
-        cat = path.rstrip("/").rsplit("/", 1)[-1][: -len("_combined.csv")]
+    for cat, path in report.paths.items():
         back.append(read_consolidated(spark, path).select(
             F.lit(cat).alias("category"), F.col("seq").alias("line"), *TELEMETRY))
     if not back:
@@ -129,3 +128,10 @@ def clean_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, report = plan.clean_strict(*_inputs(spark, data_dir))
     report.write.parquet(f"{work_dir(spark, 'clean_strict')}/rows_per_file")
     return kept
+
+
+def duty_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor dropouts: gaps of more than half a minute between readings of a vehicle log."""
+    rows = plan.processable_files_rows(read_table(spark, data_dir, "log_lines"))
+    return duty.reading_gaps(rows.select("source_file", "seq",
+                                         logs.to_long_trunc(F.col("ts_ms")).alias("ts_ms")))

@@ -183,3 +183,13 @@ CLEAN_STRICT_SQL = (
     f"AND longitude BETWEEN -180 AND 180 AND ts_ms > 0 WINDOW w AS ({_ORDER})) n "
     f"JOIN ({_FILES}) f ON f.source_file = n.source_file WHERE COALESCE({_KEEP_W3}, false)"
 )
+
+DUTY_GAP_REPORT_SQL = (
+    f"SELECT source_file, before_ts AS start_ts_ms, ts AS end_ts_ms, ts - before_ts AS gap_ms, "
+    f"before_seq AS start_seq, seq AS end_seq FROM (SELECT source_file, seq, ts, "
+    f"lag(ts) OVER o AS before_ts, lag(seq) OVER o AS before_seq FROM ("
+    f"SELECT source_file, seq, {_long('ts_ms')} AS ts FROM ({RAW_LINES_SQL}) r "
+    f"WHERE {_PRESENT} >= 5 AND source_file NOT IN ("
+    f"SELECT source_file FROM ({RAW_LINES_SQL}) w WHERE n_fields > 8)) t WHERE ts > 0 "
+    f"WINDOW o AS (PARTITION BY source_file ORDER BY ts, seq)) g WHERE ts - before_ts > 30000"
+)

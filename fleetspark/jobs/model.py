@@ -23,9 +23,6 @@ from fleetspark.tables import read_table
 
 from pyspark.ml import Pipeline
 
-# Model size used by the registered jobs; ``BoosterParams()`` holds the full settings.
-JOB_PARAMS = BoosterParams.quick()
-
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -99,13 +96,9 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, std double, scale double")
 
 
-def _fitted_preprocessing(rows: DataFrame):
-    return Pipeline(stages=preprocessing_stages()).fit(rows)
-
-
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _fitted_preprocessing(plan.model_rows(_features(spark, data_dir)))
-    indexer = model.stages[1]
+    stages = preprocessing_stages()[:2]  # imputer and indexer
+    indexer = Pipeline(stages=stages).fit(plan.model_rows(_features(spark, data_dir))).stages[1]
     rows = []
     for feature, labels in zip(CATEGORICAL_FEATURES, indexer.labelsArray):
         for slot, value in enumerate(labels):
@@ -115,11 +108,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = plan.model_rows(_features(spark, data_dir))
-    out = _fitted_preprocessing(rows).transform(rows)
-    return sparse_parts(out).select("reading_id", "width", "indices", "vals")
+    model = Pipeline(stages=preprocessing_stages()).fit(rows)
+    return sparse_parts(model, rows).select("reading_id", "width", "indices", "vals")
 
 
-def _split_and_fit(spark, data_dir, params=JOB_PARAMS):
+def _split_and_fit(spark, data_dir, params):
     features = _features(spark, data_dir)
     _, _, weight = weight_of(features)
     split = plan.split_rows(features)
@@ -127,9 +120,10 @@ def _split_and_fit(spark, data_dir, params=JOB_PARAMS):
     return features, split, model
 
 
-def train_load_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_load_classifier(spark: SparkSession, data_dir: str,
+                          params: BoosterParams = BoosterParams()) -> DataFrame:
     """Fits on the training rows, saves the model, and scores the held-out rows with it."""
-    _, split, model = _split_and_fit(spark, data_dir)
+    _, split, model = _split_and_fit(spark, data_dir, params)
     model.save(work_dir(spark, "load_model"))
     test = split.filter(F.col("split") == "test")
     return score(model, test).select("reading_id", F.col("label").cast("int").alias("label"),
@@ -137,9 +131,10 @@ def train_load_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.col("predicted").alias("prediction"))
 
 
-def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_model(spark: SparkSession, data_dir: str,
+                      params: BoosterParams = BoosterParams()) -> DataFrame:
     """Saves the fitted model, loads it back and scores every feature row."""
-    features, _, model = _split_and_fit(spark, data_dir)
+    features, _, model = _split_and_fit(spark, data_dir, params)
     path = work_dir(spark, "load_model")
     model.save(path)
     reloaded = PipelineModel.load(path)
@@ -148,9 +143,9 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("predicted").alias("prediction"))
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = plan.train_and_evaluate(_readings(spark, data_dir), work_dir(spark, "load_model"),
-                                  JOB_PARAMS)
+def train_and_evaluate(spark: SparkSession, data_dir: str,
+                       params: BoosterParams = BoosterParams()) -> DataFrame:
+    run = plan.train_and_evaluate(_readings(spark, data_dir), work_dir(spark, "load_model"), params)
     return spark.createDataFrame(run.report, "kind string, name string, value string")
 
 
@@ -173,3 +168,8 @@ def positive_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(_scored(spark, data_dir))
+
+
+def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score threshold with the best F1 for each stored run, before it is put to use."""
+    return metrics.best_thresholds(_scored(spark, data_dir))

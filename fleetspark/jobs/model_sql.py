@@ -112,3 +112,13 @@ ONE_HOT_ENCODE_SQL = (
         f"WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)) AS value "
         f"FROM ({BUILD_FEATURES_SQL}) f" for c in ["vehicle_id", "direction"]) + ") v"
 )
+
+CHOOSE_THRESHOLD_SQL = (
+    f"SELECT run_name, score AS threshold, 2.0 * tp / (tp + fp + pos) AS f1, "
+    f"tp / (tp + fp) AS precision_1, CASE WHEN pos > 0 THEN tp / pos ELSE 0 END AS recall_1 FROM ("
+    f"SELECT run_name, score, CAST(sum(p) OVER above AS DOUBLE) AS tp, "
+    f"CAST(sum(n) OVER above AS DOUBLE) AS fp, sum(p) OVER (PARTITION BY run_name) AS pos FROM ("
+    f"SELECT run_name, score, sum(label) AS p, sum(1 - label) AS n FROM ({_SCORED}) s "
+    f"GROUP BY run_name, score) c WINDOW above AS (PARTITION BY run_name ORDER BY score DESC)) t "
+    f"QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY f1 DESC, threshold DESC) = 1"
+)

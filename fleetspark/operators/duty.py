@@ -81,5 +81,15 @@ def retention_by_file(marked: DataFrame) -> DataFrame:
                     (F.lit(100.0) * F.col("rows_kept") / F.col("rows_in")).alias("pct_kept")))
 
 
+def reading_gaps(rows: DataFrame, longer_than_ms: int = 30_000) -> DataFrame:
+    """Per file, pairs of readings that follow each other in time with a longer gap between them.
+    Readings without a positive time are left out."""
+    seq = sequence(rows.filter(F.col("ts_ms") > 0), ["source_file"], [F.col("ts_ms").asc(), F.col("seq").asc()])
+    gap = F.col("ts_ms") - F.col("prev1_ts_ms")
+    return (neighbours(seq, ["ts_ms", "seq"], before=1, after=0).filter(gap > longer_than_ms)
+            .select("source_file", F.col("prev1_ts_ms").alias("start_ts_ms"), F.col("ts_ms").alias("end_ts_ms"),
+                    gap.alias("gap_ms"), F.col("prev1_seq").alias("start_seq"), F.col("seq").alias("end_seq")))
+
+
 __all__ = ["file_sequence", "mark_on_duty_periods", "mark_on_duty_context", "duty_transitions",
-           "duty_period_spans", "retention_by_file", "POS"]
+           "duty_period_spans", "reading_gaps", "retention_by_file", "POS"]

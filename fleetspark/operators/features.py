@@ -114,8 +114,8 @@ def daily_summary(seq: Sequence) -> DataFrame:
             .groupBy("vehicle_id", "day")
             .agg(F.count("*").alias("n_readings"),
                  (F.lit(100.0) * F.count_if(F.col("onduty") == 1) / F.count("*")).alias("onduty_pct"),
-                 (F.lit(100.0) * F.count_if(F.col("loaded") == 1)
-                  / F.count("loaded")).alias("loaded_pct"),
+                 F.try_divide(F.lit(100.0) * F.count_if(F.col("loaded") == 1),
+                              F.count("loaded")).alias("loaded_pct"),
                  F.coalesce(F.sum("_step"), F.lit(0.0)).alias("moved_m"))
             .select("vehicle_id", "day", F.col("n_readings").cast("long"), "onduty_pct",
                     "loaded_pct", "moved_m"))

@@ -17,8 +17,9 @@ from fleetspark.functions.parsing import (null_token, to_bool_word, to_decimal_d
 from fleetspark.schema import UPLOAD_FIELDS, UPLOAD_HEADER, VALUE_COLUMNS
 from fleetspark.session import checkpoint, join_small
 
-# Split on commas outside double quotes (standard CSV quoting).
-_CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; commas inside double quotes belong to the field. Possessive
+# repeats keep long fields linear and off the stack.
+_CSV_FIELD = ',((?:[^",]++|"[^"]*+"?)*+)'
 ORDER_COLUMNS = ["arrived_at", "upload_id", "line_no"]
 
 
@@ -26,9 +27,9 @@ def csv_fields(line: Column) -> Column:
     """Fields of one CSV line; quoted fields lose their quotes and '""' becomes '"'."""
     plain = F.split(line, ",", -1)
     quoted = F.transform(
-        F.split(line, _CSV_SPLIT, -1),
-        lambda f: F.when(f.rlike('^"(.|\\n)*"$'),
-                         F.regexp_replace(F.regexp_extract(f, '^"((.|\\n)*)"$', 1), '""', '"'))
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1)),
+        lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+                         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
         .otherwise(f))
     return F.when(line.contains('"'), quoted).otherwise(plain)
 
@@ -160,7 +161,9 @@ def stored_keys_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
     keys = stored.select(*VALUE_COLUMNS)
     if lo is None:
         return keys.limit(0)
-    return keys.filter(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
+    # As text, since Python times would pass through the local time zone.
+    lo, hi = (F.lit(t.isoformat()).cast("timestamp_ntz") for t in (lo, hi))
+    return keys.filter(F.col("timestamp").between(lo, hi))
 
 
 # A tuple with more copies than this is "hot": its copies are matched by a broadcast join.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.operators.sequence import group_scans, sequence
+from fleetspark.session import join_small
 
 THRESHOLD = 0.5
 
@@ -126,3 +127,21 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     s = auc_by_rank(scored, "score").withColumnRenamed("auc", "auc_score")
     p = auc_from_counts(scored).withColumnRenamed("auc", "auc_prediction")
     return s.join(p, "run_name", "full")
+
+
+def best_thresholds(scored: DataFrame) -> DataFrame:
+    """Per run, the distinct score from which on predicting 1 gives the highest F1 of class 1; of
+    equal ones the highest. Runs over distinct scores, not rows."""
+    per = (scored.groupBy("run_name", "score")
+           .agg(F.count_if(F.col("label") == 1).alias("_p"),
+                F.count_if(F.col("label") == 0).alias("_n")))
+    seq = sequence(per, ["run_name"], [F.col("score").asc()])
+    run = group_scans(seq, seq.df, [(F.col("_p"), "_tp", "sum", True),
+                                    (F.col("_n"), "_fp", "sum", True)])
+    run = join_small(run, per.groupBy("run_name").agg(F.sum("_p").alias("_all")), "run_name")
+    tp, fp = F.col("_tp"), F.col("_fp")
+    best = F.max(F.struct((2 * tp / (tp + fp + F.col("_all"))).alias("f1"), F.col("score"),
+                          _ratio(tp, tp + fp).alias("precision_1"),
+                          _ratio(tp, F.col("_all")).alias("recall_1")))
+    return run.groupBy("run_name").agg(best.alias("b")).select(
+        "run_name", F.col("b.score").alias("threshold"), "b.f1", "b.precision_1", "b.recall_1")

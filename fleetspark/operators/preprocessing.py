@@ -8,8 +8,8 @@ so fitted pipelines run inside Spark's generated code and save and load with the
 * ``RobustScaler``     -- (x - median) / (q3 - q1), exact interpolated percentiles by default.
 * ``PopStdScaler``     -- x / population standard deviation, without centring.
 
-Exact percentiles rank each feature's values with the distributed sequence numbering, so no
-task holds all of one feature's values; the approximate mode uses ``percentile_approx``.
+Exact percentiles count the rows of each distinct value first and then sum these counts in value
+order, so a value that very many rows share costs one row; the approximate mode uses ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.operators.sequence import GPOS, sequence
+from fleetspark.operators.sequence import group_scans, sequence
+from fleetspark.session import checkpoint
 
 CATEGORY_PREFIX = "v:"
 QUARTILES = [0.25, 0.5, 0.75]
@@ -60,10 +61,12 @@ def fit_quantiles_exact(df: DataFrame, cols: list[str], probs=QUARTILES) -> dict
     """Percentiles interpolating linearly between sorted values at p * (n - 1), per column.
 
     Null values are not counted (callers impute first)."""
-    stacked = _stack(df, cols).filter(F.col("value").isNotNull())
-    seq = sequence(stacked, ["feature"], [F.col("value").asc()])
+    values = checkpoint(_stack(df, cols).filter(F.col("value").isNotNull())
+                        .groupBy("feature", "value").agg(F.count("*").alias("n")))
+    seq = sequence(values, ["feature"], [F.col("value").asc()])
+    upto = group_scans(seq, seq.df, [(F.col("n"), "upto", "sum", False)])
     counts = {r["feature"]: r["n"] for r in
-              stacked.groupBy("feature").agg(F.count("*").alias("n")).collect()}
+              values.groupBy("feature").agg(F.sum("n").alias("n")).collect()}
     wanted = []
     for c in cols:
         n = counts.get(c, 0)
@@ -76,9 +79,9 @@ def fit_quantiles_exact(df: DataFrame, cols: list[str], probs=QUARTILES) -> dict
         return {c: [None] * len(probs) for c in cols}
     picks = spark.createDataFrame(wanted, "feature string, pos long").distinct()
     got = {(r["feature"], r["pos"]): r["value"] for r in
-           seq.df.join(F.broadcast(picks), (seq.df["feature"] == picks["feature"])
-                       & (seq.df[GPOS] == picks["pos"]))
-           .select(seq.df["feature"], picks["pos"], "value").collect()}
+           upto.join(F.broadcast(picks), "feature")
+           .filter((F.col("pos") < F.col("upto")) & (F.col("pos") >= F.col("upto") - F.col("n")))
+           .select("feature", "pos", "value").collect()}
     out = {}
     for c in cols:
         n = counts.get(c, 0)

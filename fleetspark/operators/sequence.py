@@ -94,7 +94,7 @@ def sequence(df: DataFrame, group: list[str] | tuple[str, ...], order: list[Colu
     """Number rows by ``(group asc nulls last, *order)``; ``order`` must make the key unique.
 
     When a size check finds every group small enough for one task, each group is numbered by a
-    plain window and is its own bucket. ``across_groups`` asks for the numbering over all groups
+    plain window and is its own bucket, and ``_pos`` counts within it. ``across_groups`` asks for the numbering over all groups
     (needed when neighbours are taken across group boundaries)."""
     group = tuple(group)
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
@@ -255,8 +255,10 @@ def group_scans(seq: Sequence, df: DataFrame, specs) -> DataFrame:
         local = local.withColumn(f"_l{i}", _AGG[how](f"_v{i}").over(w_in))
         per_bkt_aggs.append(_AGG[how](f"_v{i}").alias(f"_b{i}"))
     if seq.whole_groups:
-        for i, (_, out, _, _) in enumerate(specs):
-            local = local.withColumn(out, F.col(f"_l{i}"))
+        for i, (_, out, how, _) in enumerate(specs):
+            # A sum over nulls alone is 0, as it is across buckets.
+            found = F.col(f"_l{i}")
+            local = local.withColumn(out, F.coalesce(found, F.lit(0)) if how == "sum" else found)
         return local.drop(*[f"_{k}{i}" for i in range(len(specs)) for k in "vl"])
     per_bkt = tmp.groupBy(BKT, *g).agg(*per_bkt_aggs)
     carries = []
@@ -283,4 +285,4 @@ def group_scans(seq: Sequence, df: DataFrame, specs) -> DataFrame:
 def dense_positions(df: DataFrame, group: list[str], order: list[Column],
                     bucket_rows: int | None = None) -> DataFrame:
     """``df`` with ``_pos`` (0-based over all rows) and ``_gpos`` (0-based within the group)."""
-    return sequence(df, group, order, bucket_rows).df
+    return sequence(df, group, order, bucket_rows, across_groups=True).df

@@ -20,6 +20,7 @@ from fleetspark.operators.sequence import GPOS, sequence
 from fleetspark.sources import logs
 from fleetspark.sources.consolidated import write_consolidated
 from fleetspark.schema import TELEMETRY_COLUMNS
+from fleetspark.session import checkpoint, join_small
 
 ROW_COLUMNS = ["category", "source_file", "seq", *TELEMETRY_COLUMNS]
 
@@ -35,24 +36,23 @@ def usable_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Parsed lines with at least five fields, of the given files (all files when None)."""
     raw = logs.usable_lines(lines)
     if files is not None:
-        raw = raw.join(files.select("source_file").distinct(), "source_file", "left_semi")
+        raw = join_small(raw, files.select("source_file").distinct(), "source_file", "left_semi")
     return raw
 
 
 def processable_files_rows(lines: DataFrame) -> DataFrame:
     """Usable rows of every file without an over-wide line, listed or not."""
-    wide = logs.too_wide_files(logs.scan_raw_logs(lines))
-    return logs.usable_lines(lines).join(wide, "source_file", "left_anti")
+    wide = logs.too_wide_files(logs.file_facts(lines))
+    return join_small(logs.usable_lines(lines), wide, "source_file", "left_anti")
 
 
 def cut_duty_periods(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
-                     bucket_rows: int | None = None) -> Consolidation:
-    raw = logs.scan_raw_logs(lines)
-    files = logs.fleet_files(manifest, listing, raw)
+                     bucket_rows: int | None = None, facts: DataFrame | None = None) -> Consolidation:
+    files = checkpoint(logs.fleet_files(manifest, listing, facts or logs.file_facts(lines)))
     typed = logs.type_log_rows(usable_rows(lines, files))
     marked = duty.mark_on_duty_periods(duty.file_sequence(typed, bucket_rows))
     per_file = marked.select("source_file", "seq", *TELEMETRY_COLUMNS, "keep")
-    tagged = per_file.join(files, "source_file")
+    tagged = join_small(per_file, files, "source_file")
     rows = tagged.filter(F.col("keep")).select(*ROW_COLUMNS)
     return Consolidation(rows=rows, marked=tagged, files=files)
 
@@ -86,27 +86,28 @@ class ConsolidationReport:
     summary: DataFrame
     missing: DataFrame       # listed files absent from the folder
     quarantined: DataFrame   # present listed files that contribute nothing, with reason
-    paths: list[str]
+    paths: dict[str, str]    # file of each category
 
 
 def consolidate_fleet(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
                       out_dir: str | None = None, bucket_rows: int | None = None
                       ) -> ConsolidationReport:
     """The whole consolidation job; writes one file per category when ``out_dir`` is given."""
-    cut = cut_duty_periods(lines, listing, manifest, bucket_rows)
+    facts = logs.file_facts(lines)
+    cut = cut_duty_periods(lines, listing, manifest, bucket_rows, facts)
     numbered = number_by_time(cut.rows, bucket_rows)
     out_cols = ["category", "pos", "source_file", "seq", *TELEMETRY_COLUMNS]
     rows = numbered.select(*out_cols)
     if out_dir is not None:
         rows = rows.persist()
-    paths = write_consolidated(rows, out_dir) if out_dir is not None else []
+    paths = write_consolidated(rows, out_dir) if out_dir is not None else {}
     status = logs.select_fleet_files(manifest, listing)
     report = ConsolidationReport(
         rows=rows,
         retention=duty.retention_by_file(cut.marked),
         summary=category_summary(rows),
         missing=status.filter(F.col("status") == "missing"),
-        quarantined=logs.quarantine_bad_files(manifest, listing, logs.scan_all_lines(lines)),
+        quarantined=logs.quarantine_bad_files(manifest, listing, facts),
         paths=paths,
     )
     if out_dir is not None:
@@ -123,13 +124,12 @@ def clean_strict(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
     """Strict cleaner: every column typed (junk flags as 0), rows with an invalid position or
     time dropped, then on-duty rows with one neighbour each side. Returns the kept rows and the
     per-file rows before and after."""
-    raw = logs.scan_raw_logs(lines)
-    files = logs.fleet_files(manifest, listing, raw)
+    files = checkpoint(logs.fleet_files(manifest, listing, logs.file_facts(lines)))
     typed = logs.type_log_rows(usable_rows(lines, files), strict_loaded=True)
     valid = typed.filter(valid_fix())
     marked = duty.mark_on_duty_context(duty.file_sequence(valid, bucket_rows))
-    tagged = marked.select("source_file", "seq", *TELEMETRY_COLUMNS, "keep").join(files,
-                                                                                "source_file")
+    tagged = join_small(marked.select("source_file", "seq", *TELEMETRY_COLUMNS, "keep"), files,
+                        "source_file")
     kept = tagged.filter(F.col("keep")).select(*ROW_COLUMNS)
     before = typed.groupBy("source_file").agg(F.count("*").alias("rows_before"))
     after = kept.groupBy("category", "source_file").agg(F.count("*").alias("rows_after"))

@@ -31,6 +31,10 @@ _CSV_OPTIONS = {"sep": ";", "header": "true", "ignoreLeadingWhiteSpace": "false"
                 "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
 
 
+# What a quoted empty field is read as, to tell it from a missing one.
+_EMPTY = "\x01"
+
+
 def category_file_name(category: str) -> str:
     return f"{category.lower()}_combined.csv"
 
@@ -47,24 +51,25 @@ def write_category(rows: DataFrame, path: str, order_col: str = "pos",
     out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
-def write_consolidated(rows: DataFrame, out_dir: str) -> list[str]:
-    """One file per category with rows, named ``<category>_combined.csv``; returns the paths.
+def write_consolidated(rows: DataFrame, out_dir: str) -> dict[str, str]:
+    """One file per category with rows, named ``<category>_combined.csv``; returns each category's path.
 
     ``rows`` carries ``category`` and ``pos`` (1-based order within the category).
     """
     cats = [r[0] for r in rows.groupBy("category").count().filter("count > 0")
             .select("category").collect()]
-    paths = []
+    paths = {}
     for cat in sorted(cats):
         path = f"{out_dir.rstrip('/')}/{category_file_name(cat)}"
         write_category(rows.filter(F.col("category") == F.lit(cat)), path)
-        paths.append(path)
+        paths[cat] = path
     return paths
 
 
 def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
     """Typed telemetry rows of one consolidated file with ``seq``, its 1-based data line."""
-    raw = (spark.read.schema(CONSOLIDATED_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    raw = (spark.read.schema(CONSOLIDATED_SCHEMA).options(**_CSV_OPTIONS, emptyValue=_EMPTY).csv(path)
+           .withColumn("Identifier", F.when(F.col("Identifier") == _EMPTY, "").otherwise(F.col("Identifier")))
            .select(*[F.col(src).alias(dst) for src, dst in zip(CONSOLIDATED_HEADER,
                                                                TELEMETRY_COLUMNS)],
                    F.col("_metadata.file_name").alias("_file"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.parsing import null_token, to_double, to_flag, to_int_trunc, to_long_trunc
 from fleetspark.schema import LOG_FIELDS, NULL_TOKENS
+from fleetspark.session import checkpoint
 
 MIN_PRESENT = 5
 MAX_FIELDS = 8
@@ -94,9 +95,15 @@ def file_line_stats(raw: DataFrame) -> DataFrame:
                  F.count_if(F.col("n_present") >= MIN_PRESENT).alias("n_usable")))
 
 
-def too_wide_files(raw: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame:
+def file_facts(lines: DataFrame) -> DataFrame:
+    """``file_line_stats`` of all lines, empty ones included, saved: one small row per file, from
+    which every choice of files is made without reading the lines again."""
+    return checkpoint(file_line_stats(scan_all_lines(lines)))
+
+
+def too_wide_files(facts: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame:
     """Files with at least one line of more than ``max_fields`` fields."""
-    return (raw.filter(F.col("n_fields") > max_fields).select("source_file").distinct())
+    return facts.filter(F.col("max_fields") > max_fields).select("source_file")
 
 
 def select_fleet_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
@@ -114,22 +121,18 @@ def select_fleet_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     return listed.unionByName(unlisted)
 
 
-def fleet_files(manifest: DataFrame, listing: DataFrame, raw: DataFrame) -> DataFrame:
+def fleet_files(manifest: DataFrame, listing: DataFrame, facts: DataFrame) -> DataFrame:
     """(category, source_file) pairs to process: listed, present, with no over-wide line."""
     entries = manifest.select("category", "source_file").distinct()
     present = entries.join(listing.select("source_file").distinct(), "source_file", "left_semi")
-    return present.join(too_wide_files(raw), "source_file", "left_anti")
-
+    return present.join(too_wide_files(facts), "source_file", "left_anti")
 
-def quarantine_bad_files(manifest: DataFrame, listing: DataFrame, raw_all: DataFrame) -> DataFrame:
-    """Listed, present files that contribute no rows, with the reason.
 
-    ``raw_all`` must hold every line, empty ones included (``n_fields`` of an empty line is 1).
-    """
+def quarantine_bad_files(manifest: DataFrame, listing: DataFrame, facts: DataFrame) -> DataFrame:
+    """Listed, present files that contribute no rows, with the reason; see ``file_facts``."""
     cand = (manifest.select("source_file").distinct()
             .join(listing.select("source_file").distinct(), "source_file", "left_semi"))
-    stats = file_line_stats(raw_all)
-    j = cand.join(stats, "source_file", "left")
+    j = cand.join(facts, "source_file", "left")
     reason = (F.when(F.col("max_fields") > MAX_FIELDS, F.lit("too_many_fields"))
               .when(F.coalesce(F.col("n_lines"), F.lit(0)) == 0, F.lit("empty"))
               .when(F.col("n_usable") == 0, F.lit("no_rows")))

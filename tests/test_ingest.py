@@ -1,8 +1,7 @@
-"""Upload verdicts, row checks and the stored table's constraints on hand-made uploads.
-
-All upload rows below are made up for the tests."""
+"""Upload verdicts, row checks and the stored table's constraints on uploads made up for the tests."""
 
 import datetime
+import time
 
 from pyspark.sql import functions as F
 
@@ -12,120 +11,104 @@ from fleetspark.schema import UPLOAD_HEADER, VEHICLE_TABLE_SCHEMA
 from fleetspark.session import work_dir
 from fleetspark.sources.vehicle_table import VehicleTable
 
-VALID = [
-    "F1,1.5,True,True,2025-03-08T10:24:01,48.1,11.5,55.0",
-    "F2,1.5,True,True,2025-03-08T10:24:01,48.1,11.5,55.0",
-    "F3,1.5,True,True,2025-03-08T10:24:01,48.1,11.5,55.0",
-    "F1,0.2,False,True,2025-03-08T10:23:59,48.2,11.4,60.5",
-    "F1,0.3,False,False,2025-03-08T10:25:00,48.3,11.3,58.0",
+
+def _row(i, **changed):
+    """A row that passes every check, apart from the fields given."""
+    fields = {"ffid": f"truck{i}", "height": f"{i}.5", "loaded": "yes", "onduty": "0", "time": f"2025-07-0{i + 1} 00:00:0{i}",
+              "latitude": str(-10 - i), "longitude": f"+{100 + i}", "speed": "0"}
+    return ",".join((fields | changed).values())
+
+
+GOOD = [_row(i) for i in range(4)]
+# One row for each way to fail.
+FAULTS = {_row(5, height="high"): "bad_value", _row(5, loaded="perhaps"): "bad_value", _row(5, time="2025-06-31"): "bad_value",
+          _row(5, onduty=""): "missing_value", _row(5).rpartition(",")[0]: "missing_value", _row(5) + ",": "bad_field_count"}
+# Name, lines, verdict, data lines.
+UPLOADS = [
+    ("all_good.csv", [UPLOAD_HEADER, *GOOD], "ok", 4), ("copies.csv", [UPLOAD_HEADER, _row(6), _row(7), _row(6)], "ok", 3),
+    ("faults.csv", [UPLOAD_HEADER, *FAULTS], "ok", 6), ("header_only.csv", [UPLOAD_HEADER], "empty", 0),
+    ("no_lines.csv", [], "empty", 0), ("upper_header.csv", [UPLOAD_HEADER.upper(), *GOOD], "bad_header", 4),
+    ("semicolons.csv", [UPLOAD_HEADER.replace(",", ";"), GOOD[0]], "bad_header", 1),
+    ("ending.txt", [UPLOAD_HEADER, *GOOD], "not_csv", 4), ("ending.CSV", [UPLOAD_HEADER, *GOOD], "not_csv", 4),
 ]
 
 
 def _uploads(spark, uploads):
-    files, lines = [], []
-    t0 = datetime.datetime(2025, 3, 10)
-    for uid, (name, text) in enumerate(uploads, start=1):
-        files.append((uid, name, t0 + datetime.timedelta(minutes=uid), len("\n".join(text))))
-        lines += [(uid, i + 1, ln) for i, ln in enumerate(text)]
-    f = spark.createDataFrame(files, "upload_id long, file_name string, arrived_at timestamp_ntz, "
-                                     "n_bytes long")
-    ln = spark.createDataFrame(lines, "upload_id long, line_no int, line string")
-    return f, ln
-
-
-CASES = [
-    ("valid.csv", [UPLOAD_HEADER] + VALID),
-    ("one_line.csv", [UPLOAD_HEADER]),
-    ("wrong_format.csv", [UPLOAD_HEADER.replace("speed", "sPeed")] + VALID[:3]),
-    ("german.csv", ["Ffid,Hoehe,Beladen,Onduty,TimeStamp,Latitude,Longitude,Speed"] + VALID[:1]),
-    ("valid.txt", [UPLOAD_HEADER] + VALID),
-    ("valid.CSV", [UPLOAD_HEADER] + VALID),
-    ("swapped.csv", ["ffid,height,onduty,loaded,timeStamp,latitude,longitude,speed"]),
-    ("zero.csv", []),
-    ("dupes.csv", [UPLOAD_HEADER, "A,1,true,false,2025-03-01,1,2,3", "B,1,true,false,2025-03-01,1,2,3",
-                   "A,1,true,false,2025-03-01,1,2,3", "C,1,true,false,2025-03-01,1,2,3"]),
-    ("bad.csv", [UPLOAD_HEADER, "X,abc,true,false,2025-03-01,1,2,3", "X,1,,false,2025-03-01,1,2,3",
-                 "X,1,maybe,false,2025-03-01,1,2,3", "X,1,true,false,2025-02-30,1,2,3",
-                 "X,1,true,false,2025-03-01,1,2", "X,1,true,false,2025-03-01,1,2,3,4"]),
-]
+    start = datetime.datetime(2025, 8, 1)
+    files = [(i, u[0], start + datetime.timedelta(hours=i), len("\n".join(u[1]))) for i, u in enumerate(uploads)]
+    lines = [(i, at, line) for i, u in enumerate(uploads) for at, line in enumerate(u[1], start=1)]
+    return (spark.createDataFrame(files, "upload_id long, file_name string, arrived_at timestamp_ntz, n_bytes long"),
+            spark.createDataFrame(lines, "upload_id long, line_no int, line string"))
 
 
 def test_verdicts(spark):
-    f, ln = _uploads(spark, CASES)
-    got = {r["file_name"]: (r["status"], r["n_rows"]) for r in ops.upload_verdicts(f, ln).collect()}
-    assert got == {
-        "valid.csv": ("ok", 5), "one_line.csv": ("empty", 0), "wrong_format.csv": ("bad_header", 3),
-        "german.csv": ("bad_header", 1), "valid.txt": ("not_csv", 5), "valid.CSV": ("not_csv", 5),
-        "swapped.csv": ("bad_header", 0), "zero.csv": ("empty", 0), "dupes.csv": ("ok", 4),
-        "bad.csv": ("ok", 6)}
+    got = ops.upload_verdicts(*_uploads(spark, UPLOADS)).collect()
+    assert {r["file_name"]: (r["status"], r["n_rows"]) for r in got} == {u[0]: u[2:] for u in UPLOADS}
 
 
 def test_row_reasons(spark):
-    f, ln = _uploads(spark, CASES)
-    cast = ops.cast_rows(ops.accepted_lines(f, ln)).filter(F.col("upload_id") == 10)
-    got = [r["reason"] for r in cast.orderBy("line_no").collect()]
-    assert got == ["bad_value", "missing_value", "bad_value", "bad_value", "missing_value",
-                   "bad_field_count"]
+    rows = ops.cast_rows(ops.accepted_lines(*_uploads(spark, UPLOADS))).filter("upload_id = 2").orderBy("line_no")
+    assert [r["reason"] for r in rows.collect()] == [*FAULTS.values()]
 
 
-def _table(spark):
-    root = work_dir(spark, "test_table")
-    t = VehicleTable(spark, root)
-    return t
+def test_quoted_fields(spark):
+    long = "x," * 50_000
+    cases = {'a,b': ["a", "b"], f'"{long}",b': [long, "b"], '"say ""hi"", now",,""': ['say "hi", now', "", ""],
+             ',"a\nb",': ["", "a\nb", ""], '"': ['"'], 'a"b,c"d,e': ['a"b,c"d', "e"]}
+    df = spark.createDataFrame([(c,) for c in cases], "line string")
+    assert {r[0]: r[1] for r in df.select("line", ops.csv_fields(F.col("line"))).collect()} == cases
 
 
 def test_ingest_dedupes_and_repeats_insert_nothing(spark):
-    f, ln = _uploads(spark, CASES)
-    table = _table(spark)
-    first = plan.ingest_batch(f, ln, table)
-    v = {r["file_name"]: (r["n_inserted"], r["n_rejected"]) for r in first.verdicts.collect()}
-    assert v["valid.csv"] == (5, 0)
-    assert v["dupes.csv"] == (3, 1)
-    assert v["bad.csv"] == (0, 6)
+    files, lines = _uploads(spark, UPLOADS)
+    table = VehicleTable(spark, work_dir(spark, "test_table"))
+    first = plan.ingest_batch(files, lines, table)
+    counts = {r["file_name"]: (r["n_inserted"], r["n_rejected"]) for r in first.verdicts.collect()}
+    assert [counts[u[0]] for u in UPLOADS[:3]] == [(4, 0), (2, 1), (0, 6)]
     stored = table.read()
-    assert stored.count() == 8
-    assert stored.select("ffid", "height", "loaded", "onduty", "timestamp", "latitude",
-                         "longitude", "speed").distinct().count() == 8
-    assert sorted(r["id"] for r in stored.collect()) == list(range(1, 9))
-    dup = first.rejects.filter(F.col("reason") == "duplicate").collect()
-    assert [(r["upload_id"], r["line_no"]) for r in dup] == [(9, 4)]
-    again = plan.ingest_batch(f, ln, table)
-    assert again.inserted.count() == 0
-    assert table.read().count() == 8
-    reasons = {r["reason"] for r in again.rejects.collect()}
-    assert "already_stored" in reasons
+    assert sorted(r["id"] for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
+    assert stored.drop("id").distinct().count() == 6
+    twice = first.rejects.filter("reason = 'duplicate'").collect()
+    assert [(r["upload_id"], r["line_no"]) for r in twice] == [(1, 4)]
+    again = plan.ingest_batch(files, lines, table)
+    assert again.inserted.count() == 0 and table.read().count() == 6
+    assert again.rejects.filter("reason = 'already_stored'").count() > 0
+
+
+def test_stored_rows_are_found_in_any_time_zone(spark, monkeypatch):
+    accepted = ops.cast_rows(ops.accepted_lines(*_uploads(spark, UPLOADS[:1]))).filter("accepted")
+    stored = accepted.select(*ops.VALUE_COLUMNS)
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert ops.mark_stored(accepted, stored).filter("stored").count() == 4
+    finally:
+        monkeypatch.undo()
+        time.tzset()
 
 
 def test_purge_keeps_schema_and_ids_restart(spark):
-    f, ln = _uploads(spark, CASES[:1])
-    table = _table(spark)
-    plan.ingest_batch(f, ln, table)
+    uploads = _uploads(spark, UPLOADS[:1])
+    table = VehicleTable(spark, work_dir(spark, "test_table"))
+    plan.ingest_batch(*uploads, table)
     table.purge()
-    empty = table.read()
-    assert empty.count() == 0 and empty.schema == VEHICLE_TABLE_SCHEMA
-    plan.ingest_batch(f, ln, table)
-    assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3, 4, 5]
+    assert table.read().count() == 0 and table.read().schema == VEHICLE_TABLE_SCHEMA
+    plan.ingest_batch(*uploads, table)
+    assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3, 4]
 
 
 def test_text_landing_keeps_spelling(spark):
-    f, ln = _uploads(spark, [("t.csv", [UPLOAD_HEADER, "F1 ,abc,maybe,x,2025,1,2,3",
-                                        "F1,abc,maybe,x,2025,1,2,3", "F1 ,abc,maybe,x,2025,1,2,3",
-                                        "F1,,maybe,x,2025,1,2,3"])])
-    landed = plan.land_text(f, ln)
+    odd = _row(1, ffid="truck1 ", height="high", time="soon")
+    lines = [UPLOAD_HEADER, odd, odd.replace("truck1 ", "truck1"), odd, _row(1, speed="")]
+    landed = plan.land_text(*_uploads(spark, [("text.csv", lines)]))
     rows = landed.landed.orderBy("id").collect()
-    assert [(r["id"], r["line_no"], r["ffid"]) for r in rows] == [(1, 2, "F1 "), (2, 3, "F1")]
+    assert [(r["id"], r["line_no"], r["ffid"], r["height"]) for r in rows] == [(1, 2, "truck1 ", "high"), (2, 3, "truck1", "high")]
     assert sorted(r["reason"] for r in landed.rejects.collect()) == ["duplicate", "missing_value"]
 
 
 def test_hot_copies_are_matched_like_the_rest(spark):
-    hot = ["H,1,true,false,2025-03-01,1,2,3"] * 6
-    f, ln = _uploads(spark, [("h.csv", [UPLOAD_HEADER] + hot + VALID[:2])])
-    accepted = ops.cast_rows(ops.accepted_lines(f, ln)).filter("accepted")
-    stored = spark.createDataFrame([], VEHICLE_TABLE_SCHEMA)
-    facts = ops.tuple_flags(accepted, stored)
+    uploads = _uploads(spark, [("hot.csv", [UPLOAD_HEADER, *[_row(8)] * 6, *GOOD[:2]])])
+    accepted = ops.cast_rows(ops.accepted_lines(*uploads)).filter("accepted")
+    facts = ops.tuple_flags(accepted, spark.createDataFrame([], VEHICLE_TABLE_SCHEMA))
     split = ops.attach_tuple_facts(accepted, facts, ["stored"], hot_copies=2)
-    plain = accepted.join(facts.select(*ops.VALUE_COLUMNS, "stored"), ops.VALUE_COLUMNS)
-    key = ["upload_id", "line_no", "stored"]
-    assert sorted(tuple(r) for r in split.select(*key).collect()) == \
-        sorted(tuple(r) for r in plain.select(*key).collect())
-    assert split.count() == 8
+    assert sorted((r["line_no"], r["stored"]) for r in split.collect()) == [(n, False) for n in range(2, 10)]

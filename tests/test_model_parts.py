@@ -4,11 +4,14 @@ import itertools
 import random
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fleetspark.operators import metrics, preprocessing as prep
-from fleetspark.operators.model import class_weight
+from fleetspark.operators.model import class_weight, preprocessing_stages, sparse_parts
 from fleetspark.operators.split import stratified_split, holdout_quota
+from fleetspark.schema import CATEGORICAL_FEATURES, INTERVAL_FEATURES, NUMERIC_FEATURES
 
 
 def _scored(spark, tn, fp, fn, tp, run="r"):
@@ -65,6 +68,9 @@ def test_quota_and_split(spark):
 def test_scalers_and_imputers(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     assert prep.fit_quantiles_exact(df, ["x"])["x"] == [1.75, 2.5, 4.75]
+    ties = spark.createDataFrame([(v,) for v in [1.0] * 40 + [2.0] * 50 + [7.0] * 11 + [None]], "x double")
+    assert prep.fit_quantiles_exact(ties, ["x"])["x"] == [1.0, 2.0, 2.0]
+    assert prep.fit_quantiles_approx(ties, ["x"])["x"] == [1.0, 2.0, 2.0]
     assert prep.fit_pop_std(df, ["x"])["x"] == pytest.approx(3.535534, abs=1e-6)
     cat = spark.createDataFrame([("E",), ("",), ("",), ("E",), (None,), ("WN",)], "d string")
     assert prep.fit_modes(cat, ["d"]) == [("d", "", 1)]
@@ -74,3 +80,17 @@ def test_class_weight_needs_positives(spark):
     df = spark.createDataFrame([(0,), (0,)], "loaded int")
     with pytest.raises(ValueError, match="positive"):
         class_weight(df)
+
+
+def test_vector_layout_and_unseen_values(spark):
+    numbers = INTERVAL_FEATURES + NUMERIC_FEATURES
+    schema = ", ".join([f"{c} string" for c in CATEGORICAL_FEATURES] + [f"{c} double" for c in numbers])
+    rows = spark.createDataFrame([(v, v, *[float(i)] * len(numbers)) for i, v in enumerate("abc")], schema)
+    model = Pipeline(stages=preprocessing_stages()).fit(rows)
+    new = spark.createDataFrame([("b", "c", *[1.0] * len(numbers)), ("new", "new", *[1.0] * len(numbers))], schema)
+    seen, unseen = sparse_parts(model, new).collect()
+    scaled = [*range(6 + len(INTERVAL_FEATURES), 6 + len(numbers))]  # interval features are at their median
+    assert seen["width"] == unseen["width"] == 6 + len(numbers)
+    assert seen["indices"] == [1, 5, *scaled] and unseen["indices"] == scaled
+    for parts, vector in zip((seen, unseen), model.transform(new).select(vector_to_array("features")).collect()):
+        assert {i: v for i, v in enumerate(vector[0]) if v} == dict(zip(parts["indices"], parts["vals"]))

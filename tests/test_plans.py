@@ -1,4 +1,4 @@
-"""Plan checks: no Python UDF anywhere, and no window over raw rows without a partition key."""
+"""Plan checks: no Python UDF anywhere, and no window that gathers all rows in one task."""
 
 import pytest
 
@@ -13,7 +13,4 @@ def test_no_python_udf_and_partitioned_windows(spark, data_root, job):
     df = job(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    for line in plan.splitlines():
-        if "Window [" in line and "_bkt" not in line and "_pid" not in line:
-            # Windows outside the bucketed sequence run only over small summary tables.
-            assert "rowsBetween" not in line or "partitionBy" in line
+    assert "SinglePartition" not in plan

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetspark.operators.sequence import group_scans, neighbours, reindex, sequence
+from fleetspark.operators.sequence import dense_positions, group_scans, neighbours, reindex, sequence
 
 
 def _rows(n=200, groups=("a", "b", None, "hot"), seed=7):
@@ -76,3 +76,14 @@ def test_reverse_min_scan(spark):
          .rowsBetween(0, Window.unboundedFollowing))
     want = {r["id"]: r["mn"] for r in df.select("id", F.min("v").over(w).alias("mn")).collect()}
     assert got == want
+
+
+def test_all_group_sizes_give_the_same(spark):
+    df, order = _df(spark), [F.col("ts").asc_nulls_last(), F.col("id").asc()]
+    results = []
+    for bucket in (5, None):
+        seq = sequence(df, ["g"], order, bucket)
+        sums = group_scans(seq, seq.df, [(F.when(F.col("v") == 1, 1), "s", "sum", False)])
+        places = dense_positions(df, ["g"], order, bucket)
+        results.append((sorted(sums.select("id", "s").collect()), sorted(places.select("id", "_pos", "_gpos").collect())))
+    assert results[0] == results[1]
