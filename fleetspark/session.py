@@ -54,6 +54,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def complete_outputs(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` (Hadoop globs) whose write has finished."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getParent().toString() for found in fs.globStatus(marker) or []]
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is checked
