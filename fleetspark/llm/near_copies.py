@@ -166,24 +166,17 @@ def _estimates(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS * np.log1p(-share) / (4 * SAMPLES)
 
 
-def _common(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-    """Sizes of the intersections of all pairs of ``n`` sets, over some shingles at a time."""
-    order = np.argsort(hashes, kind="stable")
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = hashes[1:] != hashes[:-1]
-    code = np.cumsum(new) - 1
-    shared = np.bincount(code) > 1
-    column = (np.cumsum(shared) - 1)[code]
-    column, text = column[shared[code]], text[shared[code]]
-    out = np.zeros((n, n), dtype=np.float32)
-    width = 4096
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        a, b = np.searchsorted(column, [low, low + width])
-        present = np.zeros((n, width), dtype=np.float32)
-        present[text[a:b], column[a:b] - low] = 1
-        out += present @ present.T
-    return out
+def _common(codes: np.ndarray, first: np.ndarray, one: int, others: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of set ``one`` with each of ``others``. ``marks`` has a false
+    entry per shingle code, and is left that way."""
+    own = codes[first[one]:first[one + 1]]
+    sizes = first[others + 1] - first[others]
+    starts = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) + np.repeat(first[others] - starts, sizes)
+    marks[own] = True
+    both = np.add.reduceat(marks[codes[at]], starts, dtype=np.int64)
+    marks[own] = False
+    return both
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -192,17 +185,23 @@ def _compare(table: pa.Table) -> pa.Table:
     ids = table["doc_id"].to_numpy()
     hashes, first = _shingles(table["text"])
     sizes, n = np.diff(first), len(ids)
-    common = _common(hashes, np.repeat(np.arange(n), sizes), n)
+    values, codes = np.unique(hashes, return_inverse=True)
+    marks = np.zeros(len(values), dtype=bool)
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(n, -1)
     group = np.arange(n)
     links = []
     for i in range(n - 1):
-        both = common[i, i + 1:]
-        near = (100 * both >= PERCENT * (sizes[i] + sizes[i + 1:] - both)) & \
-            (_estimates(sketches[i], sketches[i + 1:]) >= RULED_OUT)
-        for j in np.unique(group[i + 1:][near]):
-            if j != group[i]:
+        # Full sets are compared only where sizes and sketches are close and no link leads there yet.
+        fits = 100 * np.minimum(sizes[i], sizes[i + 1:]) >= PERCENT * np.maximum(sizes[i], sizes[i + 1:])
+        others = i + 1 + np.flatnonzero(fits & (sizes[i + 1:] > 0) & (group[i + 1:] != group[i]))
+        others = others[_estimates(sketches[i], sketches[others]) >= RULED_OUT]
+        if not len(others):
+            continue
+        both = _common(codes, first, i, others, marks)
+        near = others[100 * both >= PERCENT * (sizes[i] + sizes[others] - both)]
+        for j in near:
+            if group[j] != group[i]:
                 links.append((ids[i], ids[j]))
-                group[group == j] = group[i]
+                group[group == group[j]] = group[i]
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

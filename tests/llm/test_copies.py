@@ -40,6 +40,10 @@ def test_near_copies(spark):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
     odd = near_copies(documents(spark, [(None, "a b c d e"), (1, "a b c d e"), (1, "a b c d e")])).collect()
     assert sorted((r["component_id"] or 0, r["kept"]) for r in odd) == [(0, True), (1, True), (1, True)]
+    words = prose(rnd, 100)
+    changed = " ".join([*words[:-1], "other"])
+    shared = near_copies(documents(spark, [(5, " ".join(words)), (5, None), (5, " "), (6, changed), (6, "")])).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in shared if r["n_shingles"]} == {(5, 5), (6, 5)}
     assert near_copies(documents(spark, [])).count() == 0
 
 
