@@ -28,16 +28,16 @@ def fit_mixture(docs: DataFrame, targets: dict[str, Target], words: Column,
     names = list(targets)
     cells = checkpoint(docs.select(*names, words.alias("words")).groupBy(*names)
                        .agg(F.sum("words").cast("double").alias("words")))
+    all_words = cells.agg(F.sum("words")).first()[0] or 0.0
     full = cells.where("words > 0").withColumn("scaled", F.col("words"))
     for name, target in targets.items():
-        full = full.withColumn(f"goal_{name}", _goal(name, target))
+        full = full.withColumn(f"goal_{name}", _goal(name, target, all_words))
     for name in names:
         # Each value's goal once, over the sum of the goals of all values.
         rank = F.row_number().over(Window.partitionBy(name).orderBy(*names))
         full = full.withColumn("once", F.when(rank == 1, F.col(f"goal_{name}")))
         total = full.agg(F.sum("once")).first()[0]
         full = full.withColumn(f"goal_{name}", F.col(f"goal_{name}") / F.lit(total or 1.0)).drop("once")
-    all_words = cells.agg(F.sum("words")).first()[0] or 0.0
     for _ in range(0, max_rounds, 4):
         for _ in range(4):
             for name in names:
@@ -54,15 +54,14 @@ def fit_mixture(docs: DataFrame, targets: dict[str, Target], words: Column,
         cells.where("coalesce(words, 0) <= 0").select(*names, F.lit(1.0)))
 
 
-def _goal(name: str, target: Target) -> Column:
+def _goal(name: str, target: Target, all_words: float) -> Column:
     own = F.sum("words").over(Window.partitionBy(name))
     if not isinstance(target, dict):
         return F.pow(own, F.lit(float(target)))
     share = F.lit(None).cast("double")
     for value, weight in target.items():
         share = F.when(F.col(name) == value, F.lit(float(weight))).otherwise(share)
-    everything = F.sum("words").over(Window.partitionBy(F.lit(1)))
-    return F.coalesce(share / sum(target.values()), own / everything)
+    return F.coalesce(share / sum(target.values()), own / F.lit(all_words))
 
 
 def sample_mixture(docs: DataFrame, factors: DataFrame, rate: float = 1.0, seed: int = 42) -> DataFrame:
