@@ -25,6 +25,8 @@ MIXTURE = {
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
     "topic": {"note": 0.1, "article": 0.4, "long read": 0.5},
 }
+# The mixture has as many words as the documents that it is drawn from.
+MIXTURE_RATE = 1.0
 # Documents that score less are rejected.
 QUALITY_THRESHOLD = 0.3
 # Rules for pages, by host (with all subdomains) and beginning of the path.
@@ -82,11 +84,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability under the target mixture, and whether it was drawn."""
+    """Every document's probability under the target mixture, and how often it was drawn."""
     docs = read_table(spark, data_dir, "documents").withColumn("topic", text_form())
     factors = fit_mixture(docs, MIXTURE, word_count())
-    return sample_mixture(docs, factors).select(
-        "doc_id", "source", "lang", "topic", word_count().alias("n_words"), "probability", "sampled")
+    return sample_mixture(docs, factors, MIXTURE_RATE).select(
+        "doc_id", "source", "lang", "topic", word_count().alias("n_words"), "probability", "repeats", "sampled")
 
 
 def _span_columns(spans: Column, strict: tuple[str, ...]) -> list[Column]:

@@ -1,10 +1,11 @@
 """Sampling documents so that sources, languages and topics reach target shares of all words.
 
 The words of each combination of the three are counted, and iterative proportional fitting scales
-these counts in turn to the target of each column until all fit at once. A document's probability
-is its combination's scaled count over the true one, divided by the largest such ratio: no
-probability has to be cut off at 1, so the sample meets the targets. Everything is DataFrame
-operations, and only combinations, never documents, take part in the fitting.
+these counts in turn to the target of each column until all fit at once. A combination's scaled
+count over the true one, times the sample's rate, is how often each of its documents is expected in
+the sample. Above 1 documents are repeated, so a rare combination reaches its share without making
+the rest of the sample smaller. Everything is DataFrame operations, and only combinations, never
+documents, take part in the fitting.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ Target = dict[str, float] | float
 
 def fit_mixture(docs: DataFrame, targets: dict[str, Target], words: Column,
                 tolerance: float = 0.002, max_rounds: int = 60) -> DataFrame:
-    """``factor`` (scaled over true words, 0 to 1) of each combination of the target columns.
+    """``factor`` (scaled over true words) of each combination of the target columns.
 
     Values that a target doesn't name, nulls included, share what the named ones have by nature.
     Shares are taken relative to their sum. Combinations without words get the factor 1.
@@ -48,9 +49,7 @@ def fit_mixture(docs: DataFrame, targets: dict[str, Target], words: Column,
         at = full.select("*", *[F.sum("scaled").over(Window.partitionBy(n)).alias(f"at_{n}") for n in names])
         if all(x is None or x < tolerance for x in at.agg(*off).first()):
             break
-    ratio = F.col("scaled") / F.col("words")
-    most = full.agg(F.max(ratio)).first()[0] or 1.0
-    return full.select(*names, (ratio / most).alias("factor")).union(
+    return full.select(*names, (F.col("scaled") / F.col("words")).alias("factor")).union(
         cells.where("coalesce(words, 0) <= 0").select(*names, F.lit(1.0)))
 
 
@@ -64,17 +63,27 @@ def _goal(name: str, target: Target, all_words: float) -> Column:
     return F.coalesce(share / sum(target.values()), own / F.lit(all_words))
 
 
-def sample_mixture(docs: DataFrame, factors: DataFrame, rate: float = 1.0, seed: int = 42) -> DataFrame:
-    """``docs`` with ``probability`` and ``sampled``. The draw depends on the id, the seed and,
-    without an id, the text, so a repeated task or run takes the same documents."""
+def sample_mixture(docs: DataFrame, factors: DataFrame, rate: float | None = None, seed: int = 42) -> DataFrame:
+    """``docs`` with ``probability`` (of being in the sample), ``repeats`` (how often it is there) and
+    ``sampled`` (at least once).
+
+    ``rate`` is the sample's number of words over that of ``docs``. Without one, the sample is the
+    largest that repeats no document; a single rare combination can make that very small.
+    The draw depends on the id, the seed and, without an id, the text, so a repeated task or run
+    takes the same documents.
+    """
+    if rate is None:
+        rate = 1 / (factors.agg(F.max("factor")).first()[0] or 1.0)
     names = [c for c in factors.columns if c != "factor"]
     cells = factors.select(*[F.col(c).alias(f"_{c}") for c in names], F.col("factor").alias("_factor"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
     key = F.coalesce(F.col("doc_id").cast("string"), F.col("text").cast("string"), F.lit(""))
     draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    joined = docs.drop("probability", "sampled").join(cells, same, "left")
-    joined = joined.withColumn("probability", F.col("_factor") * rate)
-    return joined.withColumn("sampled", draw < F.col("probability")).drop(*cells.columns)
+    expected = F.col("_factor") * rate
+    repeats = F.floor(expected) + (draw < expected - F.floor(expected)).cast("long")
+    joined = docs.drop("probability", "repeats", "sampled").join(cells, same, "left")
+    joined = joined.withColumn("probability", F.least(expected, F.lit(1.0))).withColumn("repeats", repeats)
+    return joined.withColumn("sampled", F.col("repeats") > 0).drop(*cells.columns)
 
 
 def word_count(text: str = "text") -> Column:

@@ -46,6 +46,17 @@ def test_mixture_meets_its_targets(spark):
     assert abs(drawn / sum(by_source[s] or 0 for s in by_source) - 1) < 0.1
 
 
+def test_a_rare_source_leaves_the_mixture_its_size(spark):
+    rnd = random.Random(4)
+    rows = [(i, " ".join(prose(rnd, 50)), f"s{i % 4}") for i in range(2000)] + [(5000, " ".join(prose(rnd, 20)), "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = sample_mixture(docs, fit_mixture(docs, {"source": 0.5}, word_count()), 1.0).withColumn("n", word_count())
+    words = {r["source"]: r["w"] for r in out.groupBy("source").agg(F.sum(F.col("n") * F.col("repeats")).alias("w")).collect()}
+    assert abs(sum(words.values()) / 100_020 - 1) < 0.02
+    assert abs(words["rare"] / words["s0"] / (20 / 25_000) ** 0.5 - 1) < 0.1
+    assert out.where("sampled").count() > 1900
+
+
 def test_pipeline(spark, tmp_path):
     rnd = random.Random(3)
     clean = {i: prose(rnd, 150) for i in range(300)}
