@@ -52,8 +52,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's near-duplicate group and whether it is the one that stays."""
-    return near_copies(read_table(spark, data_dir, "documents"))
+    """Every document's near-duplicate group by four-word shingles, and whether it is the one that stays."""
+    return near_copies(read_table(spark, data_dir, "documents"), shingle=4)
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Near-duplicate documents from MinHash bands, odd sketches and exact set comparison.
 
-1. **Signatures.** A document's set is its distinct four-word shingles. One pass takes
-   ``SAMPLES`` MinHash samples of it, joins them into ``BANDS`` band keys, and folds them into an
-   odd sketch: a bitmap in which each sample flips one bit. Two sketches differ in few bits when
+1. **Signatures.** A document's set is its distinct shingles, runs of five words by default. One
+   pass takes ``SAMPLES`` MinHash samples of it, joins them into ``BANDS`` band keys, and folds them
+   into an odd sketch: a bitmap in which each sample flips one bit. Two sketches differ in few bits when
    the sets are alike, and the number of differing bits estimates high similarities well.
 2. **Classes.** Documents with the same set form a class; only its smallest id goes on.
 3. **Candidates.** Classes that share a band key may be similar. Each is linked to the smallest
@@ -18,6 +18,8 @@ With 32 bands of 5 samples a pair of similarity 0.8 shares no band once in 300,0
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +29,6 @@ from fleetspark.llm.components import connected_components
 from fleetspark.llm.words import Words, as_long, find_words, mix, text_slices, whitespace_words
 from fleetspark.session import checkpoint
 
-SHINGLE = 4
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
@@ -41,17 +42,18 @@ BLOCK_DOCS, BLOCK_SHINGLES = 512, 400_000
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, shingle: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest linked id) and ``kept`` per document.
 
-    Words are runs of anything but blanks, tabs and line breaks, with A-Z lower-cased. A text of
-    fewer than four words is one shingle; a null or blank text has none and is linked with
-    nothing. A row without an id is its own component, with a null ``component_id``, and is kept.
+    Words are runs of anything but blanks, tabs and line breaks, with A-Z lower-cased, and
+    ``shingle`` of them make a shingle. A text of fewer words is one shingle; a null or
+    blank text has none and is linked with nothing. A row without an id is its own component, with a null ``component_id``, and is kept.
     Rows that share an id get one component. Columns other than ``doc_id`` and ``text`` are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signs = checkpoint(texts.mapInArrow(
-        _sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"))
+        partial(_sign, shingle=shingle),
+        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"))
     known = signs.where("doc_id is not null and n_shingles > 0")
     classes = checkpoint(known.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
@@ -63,7 +65,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     groups = checkpoint(connected_components(
         keys.join(buckets, ["band", "key"]).select(F.col("doc_id").alias("a"), F.col("least").alias("b"))))
 
-    links = _verified(texts, firsts, groups)
+    links = _verified(texts, firsts, groups, shingle)
     components = connected_components(links).toDF("first_id", "component_id")
     grouped = (classes.join(components, "first_id", "left")
                .select("set_a", "set_b", F.coalesce("component_id", "first_id").alias("component_id")))
@@ -77,7 +79,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
                       F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _verified(texts: DataFrame, firsts: DataFrame, groups: DataFrame) -> DataFrame:
+def _verified(texts: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int) -> DataFrame:
     """Links that span the groups' truly similar pairs."""
     members = groups.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
     sizes = members.groupBy("component").agg(F.ceil(F.greatest(
@@ -89,15 +91,15 @@ def _verified(texts: DataFrame, firsts: DataFrame, groups: DataFrame) -> DataFra
                .select(F.col("node").alias("doc_id"), "component", "sketch",
                        F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
     return (texts.join(members, "doc_id").groupBy("component", "x", "y")
-            .applyInArrow(_compare, "a long, b long"))
+            .applyInArrow(lambda table: _compare(table, shingle), "a long, b long"))
 
 
-def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, text by text, and where each text's begin."""
     words = find_words(column, whitespace_words(lower=True))
     lengths = np.diff(words.first)
-    hashes, ok = words.windows(SHINGLE)
-    for n in range(1, SHINGLE):
+    hashes, ok = words.windows(shingle)
+    for n in range(1, shingle):
         short = np.flatnonzero(lengths == n)
         if len(short):
             at = words.first[short]
@@ -130,9 +132,9 @@ def _minima(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sign(batches):
+def _sign(batches, shingle: int):
     for batch in text_slices(batches):
-        hashes, first = _shingles(batch["text"])
+        hashes, first = _shingles(batch["text"], shingle)
         sizes = np.diff(first)
         full = np.flatnonzero(sizes)
         n, starts = batch.num_rows, first[:-1][full]
@@ -179,11 +181,11 @@ def _common(codes: np.ndarray, first: np.ndarray, one: int, others: np.ndarray,
     return both
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(table: pa.Table, shingle: int) -> pa.Table:
     """Links that span the similar pairs among one or two blocks of a candidate group."""
     table = table.sort_by("doc_id")
     ids = table["doc_id"].to_numpy()
-    hashes, first = _shingles(table["text"])
+    hashes, first = _shingles(table["text"], shingle)
     sizes, n = np.diff(first), len(ids)
     values, codes = np.unique(hashes, return_inverse=True)
     marks = np.zeros(len(values), dtype=bool)

@@ -10,9 +10,9 @@ from fleetspark.llm.passages import remove_repeated_passages
 from tests.llm.rows import SPACED, documents, prose
 
 
-def _set(text):
+def _set(text, shingle):
     words = SPACED.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
-    n = min(4, len(words))
+    n = min(shingle, len(words))
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if words else set()
 
 
@@ -28,16 +28,17 @@ def test_near_copies(spark):
             rows.append((group * 10 + copy, " ".join(own)))
     rows.append((907, " ".join(prose(rnd, 60_000))))
     rows += [(1000 + i, rows[20][1]) for i in range(5)]
-    sets = {i: _set(t) for i, t in rows}
-    group = {i: i for i in sets}
-    for a in sets:
-        for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
-                low, high = sorted([group[a], group[b]])
-                group = {i: low if g == high else g for i, g in group.items()}
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"])
-           for r in near_copies(documents(spark, rows)).collect()}
-    assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
+    for shingle, own in ((4, [4]), (5, [])):
+        sets = {i: _set(t, shingle) for i, t in rows}
+        group = {i: i for i in sets}
+        for a in sets:
+            for b in sets:
+                if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                    low, high = sorted([group[a], group[b]])
+                    group = {i: low if g == high else g for i, g in group.items()}
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"])
+               for r in near_copies(documents(spark, rows), *own).collect()}
+        assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
     odd = near_copies(documents(spark, [(None, "a b c d e"), (1, "a b c d e"), (1, "a b c d e")])).collect()
     assert sorted((r["component_id"] or 0, r["kept"]) for r in odd) == [(0, True), (1, True), (1, True)]
     words = prose(rnd, 100)
