@@ -1,12 +1,13 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes what the one before kept, as a table written and read again, so a failed run
-loses one stage at most and no stage's plan contains an earlier one.
+loses one stage at most and no stage's plan contains an earlier one. Ids may be missing or
+repeated: stages that compare documents give each row a key of its own and drop rows by it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.llm.contamination import find_contamination
@@ -19,9 +20,25 @@ from fleetspark.session import checkpoint
 from fleetspark.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, stored so that every later read finds the same keys."""
+    return checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts, with the row keys as their ids."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    return keyed.join(dropped.select("_row"), "_row", "left_anti").drop("_row")
+
+
+def _one_per_group(keyed: DataFrame, found: DataFrame, group: str, stays: Column) -> DataFrame:
+    """``keyed`` with only the row ``stays`` of each group; ``found`` has the groups by row key."""
+    groups = found.select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    rows = checkpoint(keyed.select("_row", "doc_id").join(groups, "_row"))
+    return _without(keyed, rows.join(rows.groupBy("_group").agg(stays.alias("_row")), "_row", "left_anti"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,20 +50,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest id. The whole table is
     one delivery here, looked up against the older half of its ids."""
-    middle = docs.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0] or 0
+    keyed = _with_keys(docs)
+    middle = keyed.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0] or 0
     new = F.coalesce(F.col("doc_id") > middle, F.lit(True))
-    return _without(docs, exact_copies(docs.where(~new), docs.where(new)).where("not kept"))
+    found = exact_copies(_by_key(keyed.where(~new)), _by_key(keyed.where(new)))
+    # A missing id sorts below all others.
+    return _one_per_group(keyed, found, "keep_id", F.max_by("_row", F.struct("doc_id", "_row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    return _without(docs, near_copies(docs).where("not kept"))
+    keyed = _with_keys(docs)
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    return _one_per_group(keyed, near_copies(_by_key(keyed)), "component_id", first)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, found.where(F.size("hits") > 0))
+    keyed = _with_keys(docs)
+    found = find_contamination(_by_key(keyed), read_table(spark, data_dir, "benchmark"))
+    return _without(keyed, found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_row")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

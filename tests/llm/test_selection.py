@@ -57,6 +57,23 @@ def test_a_rare_source_leaves_the_mixture_its_size(spark):
     assert out.where("sampled").count() > 1900
 
 
+def test_stages_drop_rows_with_missing_or_repeated_ids(spark, tmp_path):
+    rnd = random.Random(5)
+    a, b, c, passage = (" ".join(prose(rnd, 100)) for _ in range(4))
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(((r["doc_id"] or 0, r["text"]) for r in stage(spark, docs, str(tmp_path)).collect()))
+
+    copies = [(None, a), (1, a), (1, a), (None, b), (None, b), (2, c), (2, a), (9, c)]
+    assert left(corpus_pipeline.drop_exact_copies, copies) == sorted([(2, a), (0, b), (9, c)])
+    near = [(None, a + " x"), (4, a), (3, a + " y"), (3, a + " y"), (None, b), (None, b), (3, c)]
+    assert left(corpus_pipeline.drop_near_copies, near) == sorted([(3, a + " y"), (0, b), (3, c)])
+    leaks = [(5, a), (5, f"{b} {passage}"), (None, passage), (None, c)]
+    assert left(corpus_pipeline.drop_benchmark_passages, leaks) == sorted([(5, a), (0, c)])
+
+
 def test_pipeline(spark, tmp_path):
     rnd = random.Random(3)
     clean = {i: prose(rnd, 150) for i in range(300)}
