@@ -89,11 +89,11 @@ def _matchers(benchmark: DataFrame, max_windows: int):
                         [sorted(i) for i in found.values()]) for found in strings.values()]
     strings, count = defaultdict(lambda: defaultdict(set)), 0
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    for row in rows.where("item_id is not null and text is not null").toLocalIterator():
+    for row in rows.where("text is not null").toLocalIterator():
         hashes = find_words(pa.array([row["text"]]), alphanumeric_words()).hashes
         size = min(WINDOW, len(hashes))
         for i in range(len(hashes) - size + 1 if size else 0):
-            strings[size][hashes[i:i + size].tobytes()].add(row["item_id"])
+            strings[size][hashes[i:i + size].tobytes()].update([row["item_id"]] if row["item_id"] is not None else [])
             count += 1
         if count >= max_windows:
             yield build(strings)
@@ -107,8 +107,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_windows: int =
     and ``items`` (ids of the items found, as sorted strings) per document.
 
     Words are lower-cased runs of digits, letters and non-ASCII characters. Null and empty texts
-    have no words. Benchmark rows without an id or words are never found; rows that share an id
-    are one item. Extra columns are not read.
+    have no words. Benchmark rows without an id are found like others, but add nothing to
+    ``items``; rows that share an id are one item. Extra columns are not read.
     """
     out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                       F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"),

@@ -54,7 +54,7 @@ def test_audit_finds_damaged_records(spark):
 def test_benchmark_passages(spark):
     rnd = random.Random(4)
     items = [(f"i{i}", " ".join(prose(rnd, rnd.choice([1, 3, 9, 10, 30]), 300))) for i in range(40)]
-    items += [("i3", "again again again again again again again again again again again"), (None, "w1"), ("n", None), ("e", " . ")]
+    items += [("i3", "again again again again again again again again again again again"), (None, "w1"), (None, "only in a row without an id"), ("n", None), ("e", " . ")]
     rows = [(900, None), (901, ""), (902, "again " * 700), (903, ", ".join(prose(rnd, 30_000, 300)))]
     for i in range(60):
         parts = prose(rnd, rnd.randrange(40)), rnd.choice(items)[1] or "", prose(rnd, rnd.randrange(40))
@@ -66,14 +66,14 @@ def test_benchmark_passages(spark):
     for item, text in items:
         own = words(text)
         size = min(10, len(own))
-        for i in range(len(own) - size + 1 if item and size else 0):
-            windows.setdefault(tuple(own[i:i + size]), set()).add(item)
+        for i in range(len(own) - size + 1 if size else 0):
+            windows.setdefault(tuple(own[i:i + size]), set()).update([item] if item else [])
     want = {}
     for i, text in rows:
         own, hit, of = words(text), set(), set()
         for size in {len(w) for w in windows}:
             for at in range(len(own) - size + 1):
-                if found := windows.get(tuple(own[at:at + size])):
+                if (found := windows.get(tuple(own[at:at + size]))) is not None:
                     hit.update(range(at, at + size))
                     of |= found
         want[i] = (len(own), sorted(hit), sorted(of))
