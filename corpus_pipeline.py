@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.contamination import find_contamination
 from fleetspark.llm.exact_copies import exact_copies
-from fleetspark.llm.jobs import MIXTURE, MIXTURE_RATE, QUALITY_THRESHOLD, quality_model
-from fleetspark.llm.mixing import fit_mixture, sample_mixture, text_form, word_count
+from fleetspark.llm.jobs import MIXTURE_RATE, QUALITY_THRESHOLD, quality_model, with_topics
+from fleetspark.llm.mixing import fit_mixture, sample_mixture, word_count
 from fleetspark.llm.near_copies import near_copies
 from fleetspark.llm.quality import score_quality
 from fleetspark.session import checkpoint
@@ -75,8 +75,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares, if each document is
     taken ``repeats`` times."""
-    docs = docs.withColumn("topic", text_form())
-    factors = fit_mixture(docs, MIXTURE, word_count())
+    docs, targets = with_topics(docs)
+    factors = fit_mixture(docs, targets, word_count())
     return sample_mixture(docs, factors, MIXTURE_RATE).where("sampled").drop("sampled")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark.llm.boosting import Trees
 from fleetspark.llm.contamination import find_contamination
 from fleetspark.llm.exact_copies import exact_copies
-from fleetspark.llm.mixing import fit_mixture, sample_mixture, text_form, word_count
+from fleetspark.llm.mixing import Target, fit_mixture, sample_mixture, text_form, word_count
 from fleetspark.llm.near_copies import near_copies
 from fleetspark.llm.passages import remove_repeated_passages
 from fleetspark.llm.personal import find_personal_data
@@ -25,6 +25,8 @@ MIXTURE = {
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
     "topic": {"note": 0.1, "article": 0.4, "long read": 0.5},
 }
+# Topics that the documents come with are evened out like sources.
+OWN_TOPICS = 0.5
 # The mixture has as many words as the documents that it is drawn from.
 MIXTURE_RATE = 1.0
 # Documents that score less are rejected.
@@ -83,10 +85,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 
+def with_topics(docs: DataFrame) -> tuple[DataFrame, dict[str, Target]]:
+    """``docs`` with a ``topic``, and the mixture's targets. Only documents that come without
+    topics are told apart by length instead."""
+    if "topic" in [c.lower() for c in docs.columns]:
+        return docs, MIXTURE | {"topic": OWN_TOPICS}
+    return docs.withColumn("topic", text_form()), MIXTURE
+
+
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under the target mixture, and how often it was drawn."""
-    docs = read_table(spark, data_dir, "documents").withColumn("topic", text_form())
-    factors = fit_mixture(docs, MIXTURE, word_count())
+    docs, targets = with_topics(read_table(spark, data_dir, "documents"))
+    factors = fit_mixture(docs, targets, word_count())
     return sample_mixture(docs, factors, MIXTURE_RATE).select(
         "doc_id", "source", "lang", "topic", word_count().alias("n_words"), "probability", "repeats", "sampled")
 

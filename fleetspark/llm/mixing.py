@@ -91,6 +91,6 @@ def word_count(text: str = "text") -> Column:
 
 
 def text_form(text: str = "text") -> Column:
-    """A coarse topic for texts that come without one: by length and by layout."""
+    """A coarse topic for texts that come without one: by length."""
     length = F.coalesce(F.length(F.col(text).cast("string")), F.lit(0))
     return (F.when(length < 1000, "note").when(length < 4000, "article").otherwise("long read"))

@@ -57,6 +57,15 @@ def test_a_rare_source_leaves_the_mixture_its_size(spark):
     assert out.where("sampled").count() > 1900
 
 
+def test_mixture_evens_out_given_topics(spark, tmp_path):
+    rnd = random.Random(6)
+    rows = [(i, " ".join(prose(rnd, 50)), "en", "a", "law" if i % 10 else "art") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+    out = corpus_pipeline.mix(spark, docs, str(tmp_path)).groupBy("topic").agg(F.sum("repeats").alias("n"))
+    n = {r["topic"]: r["n"] for r in out.collect()}
+    assert n.keys() == {"law", "art"} and abs(n["law"] / n["art"] - 3) < 0.3
+
+
 def test_stages_drop_rows_with_missing_or_repeated_ids(spark, tmp_path):
     rnd = random.Random(5)
     a, b, c, passage = (" ".join(prose(rnd, 100)) for _ in range(4))
