@@ -58,11 +58,16 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(read_table(spark, data_dir, "documents"), shingle=4)
 
 
+def _newer_half(docs: DataFrame) -> Column:
+    """Whether a document's id is in the upper half of the ids' range; true without an id."""
+    middle = docs.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0] or 0
+    return F.coalesce(F.col("doc_id") > middle, F.lit(True))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies among all documents, taking the older half of the ids as stored before."""
     docs = read_table(spark, data_dir, "documents")
-    middle = docs.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0] or 0
-    new = F.coalesce(F.col("doc_id") > middle, F.lit(True))
+    new = _newer_half(docs)
     return exact_copies(docs.where(~new), docs.where(new)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
@@ -109,9 +114,12 @@ def _span_columns(spans: Column, strict: tuple[str, ...]) -> list[Column]:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document; equal texts are scanned once."""
-    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("path"), "text")
-    _, found = scan_history(docs)
+    """Secrets in every document. The older half of the ids is scanned first, and its ledger spares
+    the second scan all texts that it knows."""
+    docs = read_table(spark, data_dir, "documents")
+    versions = [F.col("doc_id").alias("path"), "text"]
+    ledger, _ = scan_history(docs.where(~_newer_half(docs)).select(versions))
+    _, found = scan_history(docs.select(versions), ledger)
     return found.select(F.col("path").alias("doc_id"), *_span_columns(F.col("spans"), ("assign", "access", "hex")))
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+from fleetspark.llm import jobs
 from fleetspark.llm.personal import find_personal_data
 from fleetspark.llm.secrets import RULES, Rule, scan_history
 from tests.llm.rows import documents
@@ -71,6 +72,22 @@ def test_ledger_scans_only_what_is_new(spark):
     assert {r["path"]: len(r["spans"]) for r in found.collect()} == {"a": 0, "d": 0, "e": 1}
 
 
+def test_findings_reuse_the_ledger_of_older_documents(spark, tmp_path, monkeypatch):
+    # Made-up keys.
+    rows = [(0, "deadbeef" * 4), (1, "nothing"), (8, "deadbeef" * 4), (9, "cafebabe" * 4), (None, "nothing")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    scanned = []
+
+    def scan(*args):
+        entries, found = scan_history(*args)
+        scanned.append(entries.count())
+        return entries, found
+    monkeypatch.setattr(jobs, "scan_history", scan)
+    found = jobs.secret_findings(spark, str(tmp_path)).collect()
+    assert scanned == [2, 1]
+    assert {r["doc_id"]: r["n_hex"] for r in found} == {0: 1, 1: 0, 8: 1, 9: 1, None: 0} and len(found) == 5
+
+
 def test_personal_data(spark):
     rows = _texts()
     found = find_personal_data(documents(spark, rows)).collect()
