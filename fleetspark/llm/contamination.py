@@ -10,20 +10,21 @@ test string of its own length. They are searched for with the Wu-Manber method o
 * All their words are compared with the document before an occurrence counts.
 
 Many stretches of text are searched in step, so each step is one numpy operation. Words are
-compared by 64-bit hashes, ten at a time. The tables of at most ``MAX_WINDOWS`` test strings are
-sent to the tasks at once; a larger benchmark is searched for in several passes.
+compared by 64-bit hashes, ten at a time. Tasks cut the benchmark into test strings. Tables of about
+``MAX_WINDOWS`` of them are built and sent out at once; a larger benchmark is searched for in several
+passes, each written before the next, so only one pass's tables are in memory.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.words import Words, alphanumeric_words, find_words, text_slices
+from fleetspark.llm.words import CHUNK_BYTES, Words, alphanumeric_words, find_words, text_slices
+from fleetspark.session import checkpoint
 
 WINDOW = 10
 MAX_WINDOWS = 500_000
@@ -82,24 +83,29 @@ class Matcher:
         return starts[same], string[same]
 
 
-def _matchers(benchmark: DataFrame, max_windows: int):
-    """Groups of matchers that together hold every test string, each string once per group."""
-    def build(strings):
-        return [Matcher(np.frombuffer(b"".join(found), dtype=np.uint64).reshape(len(found), -1),
-                        [sorted(i) for i in found.values()]) for found in strings.values()]
-    strings, count = defaultdict(lambda: defaultdict(set)), 0
-    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    for row in rows.where("text is not null").toLocalIterator():
-        hashes = find_words(pa.array([row["text"]]), alphanumeric_words()).hashes
-        size = min(WINDOW, len(hashes))
-        for i in range(len(hashes) - size + 1 if size else 0):
-            strings[size][hashes[i:i + size].tobytes()].update([row["item_id"]] if row["item_id"] is not None else [])
-            count += 1
-        if count >= max_windows:
-            yield build(strings)
-            strings, count = defaultdict(lambda: defaultdict(set)), 0
-    if count:
-        yield build(strings)
+def _cut(batches):
+    """Each test string, as the bytes of its word hashes, with the id of its item."""
+    for batch in text_slices(batches, limit=CHUNK_BYTES):
+        words = find_words(batch["text"], alphanumeric_words())
+        lengths = np.diff(words.first)
+        sizes = np.minimum(WINDOW, lengths)
+        counts = np.where(lengths > 0, lengths - sizes + 1, 0)
+        text = np.repeat(np.arange(len(lengths)), counts)
+        at = words.first[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+        strings = [words.hashes[i:i + n].tobytes() for i, n in zip(at, sizes[text])]
+        yield pa.record_batch({"string": pa.array(strings, pa.binary()), "item_id": batch["item_id"].take(pa.array(text))})
+
+
+def _matchers(strings: pa.Table) -> list[Matcher]:
+    """One matcher for each length of test strings."""
+    found = strings.group_by("string").aggregate([("item_id", "list")])
+    sizes = pc.binary_length(found["string"])
+    matchers = []
+    for size in pc.unique(sizes).to_pylist():
+        own = found.filter(pc.equal(sizes, size))
+        hashes = np.frombuffer(b"".join(own["string"].to_pylist()), dtype=np.uint64).reshape(own.num_rows, -1)
+        matchers.append(Matcher(hashes, [[i for i in x if i is not None] for x in own["item_id_list"].to_pylist()]))
+    return matchers
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, max_windows: int = MAX_WINDOWS) -> DataFrame:
@@ -113,9 +119,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_windows: int =
     out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                       F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"),
                       F.array().cast("array<string>").alias("items"))
-    for matchers in [*_matchers(benchmark, max_windows)] or [[]]:
-        shared = docs.sparkSession.sparkContext.broadcast(matchers)
+    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+    strings = checkpoint(rows.mapInArrow(_cut, "string binary, item_id string").distinct())
+    passes = strings.count() // max_windows + 1
+    part = F.pmod(F.xxhash64("string", "item_id"), F.lit(passes))
+    for i in range(passes):
+        shared = docs.sparkSession.sparkContext.broadcast(_matchers(strings.where(part == i).toArrow()))
         out = out.mapInArrow(_searcher(shared), out.schema)
+        if i < passes - 1:
+            out = checkpoint(out)
+            shared.destroy()
     return out
 
 

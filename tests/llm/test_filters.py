@@ -3,6 +3,7 @@
 import random
 import re
 
+from fleetspark.llm import contamination
 from fleetspark.llm.contamination import find_contamination
 from fleetspark.llm.fixity import audit, build_tree
 from fleetspark.llm.url_filter import build_cascade, host_and_path, longest_rule, mark_listed
@@ -51,7 +52,8 @@ def test_audit_finds_damaged_records(spark):
     assert audit(empty, trees[0]).where("damage = 'added'").count() == len({r[:2] for r in rows})
 
 
-def test_benchmark_passages(spark):
+def test_benchmark_passages(spark, monkeypatch):
+    matchers = contamination._matchers
     rnd = random.Random(4)
     items = [(f"i{i}", " ".join(prose(rnd, rnd.choice([1, 3, 9, 10, 30]), 300))) for i in range(40)]
     items += [("i3", "again again again again again again again again again again again"), (None, "w1"), (None, "only in a row without an id"), ("n", None), ("e", " . ")]
@@ -81,5 +83,9 @@ def test_benchmark_passages(spark):
     for most in (500_000, 50):
         found = find_contamination(documents(spark, rows), benchmark, most).collect()
         assert {r["doc_id"]: (r["n_words"], r["hits"], r["items"]) for r in found} == want
+    loaded = []
+    monkeypatch.setattr(contamination, "_matchers", lambda strings: loaded.append(strings.num_rows) or matchers(strings))
+    find_contamination(documents(spark, rows[:1]), benchmark, 200)
+    assert len(loaded) > 1 and max(loaded) < 300
     none = find_contamination(documents(spark, rows), benchmark.limit(0))
     assert none.where(F.size("hits") > 0).count() == 0 and none.count() == len(rows)
