@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     words. Texts of fewer than 50 words stay whole, and so do rows without an id. Rows that share
     an id count as one document. Other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = _typed(docs)
     # Both joins below reuse this one exchange of the texts.
     known = texts.where("doc_id is not null")
 
@@ -61,6 +61,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         _cut, "doc_id long, text string, n_words long, n_removed long")
 
 
+def _typed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, cast only where they have another type: a cast stays in one of the plan's two
+    branches as a projection of its own, and Spark then shuffles the texts once for each."""
+    wanted = {"doc_id": "bigint", "text": "string"}
+    given = dict(docs.select(*wanted).dtypes)
+    return docs.select(*[F.col(c) if given[c] == t else F.col(c).cast(t).alias(c) for c, t in wanted.items()])
+
+
 def _keep(keys: DataFrame, test: Column) -> DataFrame:
     """Per document, the keys that are known to repeat or pass ``test``."""
     hits = keys.withColumn("hit", F.col("known") | test).where("hit")

@@ -89,3 +89,16 @@ def test_repeated_passages(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == want
     assert any(w[1] for w in want.values())
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_repeated_passages_shuffle_texts_once(spark, tmp_path):
+    rnd = random.Random(4)
+    passage = " ".join(prose(rnd, 60))
+    documents(spark, [(i, f"{i} {passage}") for i in range(40)]).write.parquet(str(tmp_path / "docs"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+        assert sum(r["n_removed"] > 0 for r in cut.collect()) == 39
+        assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
