@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.llm.boosting import Trees
 from fleetspark.llm.contamination import find_contamination
 from fleetspark.llm.exact_copies import exact_copies
+from fleetspark.llm.fill_in_middle import fill_in_middle, restore_texts
 from fleetspark.llm.mixing import Target, fit_mixture, sample_mixture, text_form, word_count
 from fleetspark.llm.near_copies import near_copies
 from fleetspark.llm.passages import remove_repeated_passages
@@ -15,7 +18,9 @@ from fleetspark.llm.personal import find_personal_data
 from fleetspark.llm.quality import fit_quality, score_quality
 from fleetspark.llm.secrets import scan_history
 from fleetspark.llm.spans import spans_text
+from fleetspark.llm.token_codes import read_token_codes, write_token_codes
 from fleetspark.llm.url_filter import build_cascade, host_and_path, longest_rule, mark_listed
+from fleetspark.session import work_dir
 from fleetspark.tables import read_table
 
 # Shares of all words in the training mixture. Sources are evened out by the square root of their
@@ -31,6 +36,9 @@ OWN_TOPICS = 0.5
 MIXTURE_RATE = 1.0
 # Documents that score less are rejected.
 QUALITY_THRESHOLD = 0.3
+# The tokenizer of the token files, in the folder TOKENIZER_DIR, and the id that closes a document.
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 # Rules for pages, by host (with all subdomains) and beginning of the path.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
@@ -140,3 +148,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     by_rule = F.create_map(*[F.lit(x) for rule in URL_RULES.items() for x in rule])[F.col("rule")]
     return judged.select("page_id", "host", "path", "rule",
                          F.coalesce(by_rule, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents, and reads from the files where each document lies."""
+    path = work_dir(spark, "token_codes")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_codes(read_table(spark, data_dir, "documents"), tokenizer_file, END_ID, path)
+    return read_token_codes(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    restored = restore_texts(fill_in_middle(read_table(spark, data_dir, "documents")))
+    return restored.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
