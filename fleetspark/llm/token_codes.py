@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ from fleetspark.session import join_small
 BLOCK_TOKENS = 1 << 18
 # Bits of a bitmap that share one entry of its directory.
 RANK_BITS = 512
-# Words whose ids a task remembers.
+# A worker forgets the ids of words once it knows so many.
 MAX_KNOWN_WORDS = 1 << 20
 
 _BLOCKS = "part int, first long, doc_ids array<long>, n_tokens array<long>, codes binary"
@@ -108,11 +109,13 @@ def _ranks(ranks: np.ndarray, bits: np.ndarray, places: np.ndarray) -> np.ndarra
     return ranks[entry] + inside + np.bitwise_count(last)
 
 
-def _encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     """Texts to their token ids, as little-endian 32-bit integers.
 
     Most tokenizers that drop white space treat every word on its own. Their ids are looked up word by
-    word, which is many times faster than tokenizing each text. All others get whole texts.
+    word, which is faster than tokenizing each text, and a worker keeps them for its next task. All
+    other tokenizers get whole texts.
     """
     from tokenizers import Tokenizer
 
@@ -127,19 +130,16 @@ def _encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     if encode([b" \n"]) != [b""]:
-        return lambda text: encode([text])[0]
+        return encode
     known: dict[bytes, bytes] = {}
 
-    def by_word(text: bytes) -> bytes:
-        words = text.split()
-        new = set(words) - known.keys()
-        if len(known) + len(new) > MAX_KNOWN_WORDS:
+    def by_word(texts: list[bytes]) -> list[bytes]:
+        if len(known) > MAX_KNOWN_WORDS:
             known.clear()
-            new = set(words)
-        if new:
-            new = list(new)
-            known.update(zip(new, encode(new)))
-        return b"".join(map(known.__getitem__, words))
+        words = [text.split() for text in texts]
+        new = list({w for own in words for w in own if w not in known})
+        known.update(zip(new, encode(new)))
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
     return by_word
 
@@ -160,10 +160,10 @@ def write_token_codes(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
         part, first = TaskContext.get().partitionId(), 0
         ids, tokens, size = [], [], 0
         for batch in chain(text_slices(batches), [None]):
-            rows = [] if batch is None else zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
-            for doc_id, text in rows:
+            texts = [] if batch is None else [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
+            for doc_id, own in zip(batch["doc_id"].to_pylist() if texts else [], encode(texts)):
                 ids.append(doc_id)
-                tokens.append(encode(text or b"") + end)
+                tokens.append(own + end)
                 size += len(tokens[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield _block(part, first, ids, tokens)
