@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import metrics
 from fleetspark.operators import preprocessing as prep
-from fleetspark.operators.model import (BoosterParams, class_weight as weight_of,
+from fleetspark.operators.model import (BoosterParams, LoadModel, class_weight as weight_of,
                                         fit_load_classifier, preprocessing_stages, score,
                                         sparse_parts)
 from fleetspark.operators.labels import fill_label_gaps, vehicle_sequence
@@ -21,8 +21,6 @@ from fleetspark.schema import CATEGORICAL_FEATURES, INTERVAL_FEATURES, NUMERIC_F
 from fleetspark.session import use_utc, work_dir
 from fleetspark.tables import read_table
 
-from pyspark.ml import Pipeline
-
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -137,7 +135,7 @@ def score_saved_model(spark: SparkSession, data_dir: str,
     features, _, model = _split_and_fit(spark, data_dir, params)
     path = work_dir(spark, "load_model")
     model.save(path)
-    reloaded = PipelineModel.load(path)
+    reloaded = LoadModel.load(spark, path)
     return score(reloaded, plan.model_rows(features)).select(
         "reading_id", F.col("probability_1").alias("probability"),
         F.col("predicted").alias("prediction"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.operators import metrics
-from fleetspark.operators.model import BoosterParams, class_weight, fit_load_classifier, score
+from fleetspark.operators.model import BoosterParams, LoadModel, class_weight, fit_load_classifier, score
 from fleetspark.operators.split import stratified_split
 from fleetspark.plans.features import build_features
 from fleetspark.schema import CATEGORICAL_FEATURES, INTERVAL_FEATURES, NUMERIC_FEATURES
@@ -35,7 +34,7 @@ def split_rows(features: DataFrame, seed: int = 42) -> DataFrame:
 
 @dataclass
 class TrainingRun:
-    model: PipelineModel
+    model: LoadModel
     model_path: str
     split: DataFrame
     test_scores: DataFrame    # reading_id, label, probability, prediction (reloaded model)
@@ -57,7 +56,7 @@ def train_and_evaluate(readings: DataFrame, model_dir: str,
     test = split.filter(F.col("split") == "test")
     model = fit_load_classifier(train, weight, params)
     model.save(model_dir)
-    reloaded = PipelineModel.load(model_dir)
+    reloaded = LoadModel.load(readings.sparkSession, model_dir)
     scored = score(reloaded, test).select(
         "reading_id", F.col("label").cast("int").alias("label"),
         F.col("probability_1").alias("probability"), F.col("predicted").alias("prediction"))

@@ -1,9 +1,11 @@
 """The classifier end to end on the smallest data set: laws rather than exact values."""
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from fleetspark.operators.model import BoosterParams, fit_load_classifier, score, class_weight
+from fleetspark.operators.boosting import Trees, fit_trees
+from fleetspark.operators.model import BoosterParams, LoadModel, fit_load_classifier, score, class_weight
 from fleetspark.plans import training
 from fleetspark.session import work_dir
 
@@ -16,10 +18,10 @@ def test_fit_save_reload_and_beat_always_loaded(spark, data_root):
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     assert train.join(test, "reading_id", "left_semi").count() == 0
-    model = fit_load_classifier(train, w, BoosterParams.quick())
+    model = fit_load_classifier(train, w, BoosterParams(n_trees=40))
     path = work_dir(spark, "test_model")
     model.save(path)
-    reloaded = PipelineModel.load(path)
+    reloaded = LoadModel.load(spark, path)
     a = {r["reading_id"]: (r["probability_1"], r["predicted"]) for r in score(model, test).collect()}
     b = {r["reading_id"]: (r["probability_1"], r["predicted"])
          for r in score(reloaded, test).collect()}
@@ -35,3 +37,35 @@ def test_fit_save_reload_and_beat_always_loaded(spark, data_root):
     unseen = test.limit(3).withColumn("vehicle_id", F.lit("never-seen")).withColumn(
         "direction", F.lit("Q"))
     assert score(reloaded, unseen).count() == 3
+    # Partitions don't matter, and a bound on the rows is kept.
+    again = fit_load_classifier(train.repartition(5), w, BoosterParams(n_trees=3, max_rows=1000))
+    once = fit_load_classifier(train, w, BoosterParams(n_trees=3, max_rows=1000))
+    shape = ["tree", "node", "feature", "left", "right"]
+    assert again.nodes.count() > 3 and again.nodes.select(shape).exceptAll(once.nodes.select(shape)).isEmpty()
+
+
+def _trees(x, y, n_slots, **settings):
+    settings = dict(n_trees=30, max_depth=15, learning_rate=0.3, subsample=1.0, colsample=1.0, min_child_weight=1.0,
+                    min_split_gain=0.0, seed=1) | settings
+    return pd.concat(fit_trees(x, y, np.ones(len(y)), n_slots, **settings))
+
+
+def test_trees_learn_numbers_and_categories():
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.integers(0, 5, 3000), rng.normal(size=3000), rng.normal(size=3000)])
+    y = ((x[:, 0] == 3) ^ (x[:, 1] > 0.5)).astype(float)
+    x[rng.random(3000) < 0.1, 2] = np.nan
+    nodes = _trees(x, y, [5])
+    trees = Trees.from_nodes(nodes.sample(frac=1, random_state=1))
+    assert ((trees.probability(x) > 0.5) == y).mean() > 0.97
+    assert trees.probability(np.array([[5.0, -1.0, 0.0]]))[0] < 0.5  # a category never seen
+    # By hand: one split into the two labels, each leaf g / (h + 1) with g = n / 2 and h = n / 4.
+    leaf = _trees(np.arange(8.0)[:, None], np.repeat([0.0, 1.0], 4), [], n_trees=1, max_depth=1)
+    assert leaf["value"].tolist() == [0, 0.3 * -2 / 2, 0.3 * 2 / 2] and leaf["low"][0] == 3
+
+
+def test_trees_without_a_split():
+    for x, y in ((np.zeros((0, 2)), np.zeros(0)), (np.zeros((50, 2)), np.ones(50)), (np.random.rand(50, 2), np.zeros(50))):
+        trees = Trees.from_nodes(_trees(x, y, [1], n_trees=3))
+        assert len(trees.roots) == 3
+        assert (np.round(trees.probability(np.zeros((2, 2)))) == (y.mean() if len(y) else 0)).all()
