@@ -9,6 +9,8 @@ files are then typed row by row; a row that fails is refused with a reason, the
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,16 +156,31 @@ def dedupe_rows(accepted: DataFrame) -> DataFrame:
                     F.col("n_copies").cast("long"), *VALUE_COLUMNS))
 
 
-def stored_keys_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
+# The days of a batch are looked up as at most so many ranges.
+MAX_RANGES = 100
+
+
+def day_ranges(days: list[datetime.date]) -> list[tuple[datetime.date, datetime.date]]:
+    """Ranges that hold all of the sorted ``days`` and leave out the longest gaps between them."""
+    gaps = [(days[i] - days[i - 1], i) for i in range(1, len(days)) if (days[i] - days[i - 1]).days > 1]
+    starts = sorted([0, *(i for _, i in sorted(gaps, reverse=True)[:MAX_RANGES - 1])])
+    return [(days[a], days[b - 1]) for a, b in zip(starts, [*starts[1:], len(days)])] if days else []
+
+
+def stored_keys_on_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows that can equal a batch row: the timestamp is part of the key, so only the
-    batch's time range is read (the range filter reaches the Parquet scan)."""
-    lo, hi = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
-    keys = stored.select(*VALUE_COLUMNS)
-    if lo is None:
-        return keys.limit(0)
-    # As text, since Python times would pass through the local time zone.
-    lo, hi = (F.lit(t.isoformat()).cast("timestamp_ntz") for t in (lo, hi))
-    return keys.filter(F.col("timestamp").between(lo, hi))
+    batch's days are read. The filter reaches the Parquet scan and, where the stored rows have a
+    ``day``, the choice of folders."""
+    days = batch.select(F.to_date("timestamp").alias("day")).distinct().orderBy("day").collect()
+    wanted = F.lit(False)
+    for first, last in day_ranges([r["day"] for r in days if r["day"]]):
+        # As text, since Python times would pass through the local time zone.
+        start, end = (F.lit(str(d)).cast("date").cast("timestamp_ntz") for d in (first, last))
+        near = (F.col("timestamp") >= start) & (F.col("timestamp") < end + F.expr("interval 1 day"))
+        if "day" in stored.columns:
+            near = near & F.col("day").between(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"))
+        wanted = wanted | near
+    return stored.filter(wanted).select(*VALUE_COLUMNS)
 
 
 # A tuple with more copies than this is "hot": its copies are matched by a broadcast join.
@@ -173,7 +190,7 @@ HOT_COPIES = 1_000_000
 def tuple_flags(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct eight-value tuples of the accepted rows (first occurrence, copies) with
     ``stored``: the stored table holds an equal row. Both sides of the join have unique keys."""
-    keys = stored_keys_in_range(stored, accepted).distinct().withColumn("_in", F.lit(True))
+    keys = stored_keys_on_days(stored, accepted).distinct().withColumn("_in", F.lit(True))
     return (dedupe_rows(accepted).join(keys, VALUE_COLUMNS, "left")
             .withColumn("stored", F.coalesce(F.col("_in"), F.lit(False))).drop("_in"))
 

@@ -61,6 +61,38 @@ def complete_outputs(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().getParent().toString() for found in fs.globStatus(marker) or []]
 
 
+def _file(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system that holds it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _file(spark, path)
+    return fs.exists(found)
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """A small file's whole text."""
+    found, fs = _file(spark, path)
+    stream = fs.open(found)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears complete or not at all."""
+    target, fs = _file(spark, path)
+    part, _ = _file(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(part)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(part, target):
+        raise OSError(f"cannot write {path}")
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is checked
