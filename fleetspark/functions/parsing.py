@@ -16,8 +16,6 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 # yyyy-MM-dd, optionally followed by 'T' or one space and HH:mm:ss[.fraction].
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?)?\z"
 
-_LONG_MIN = -(2 ** 63)
-_LONG_MAX = 2 ** 63 - 1
 
 
 def null_token(c: Column) -> Column:
@@ -38,10 +36,9 @@ def to_long_trunc(c: Column) -> Column:
     """Numeric text truncated toward zero to a bigint; null if not numeric or out of range."""
     whole = F.regexp_extract(c, PLAIN_PATTERN, 1)
     exact = F.when(whole.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(whole.try_cast("long"))
-    d = to_double(c)
-    from_double = F.when((d >= F.lit(float(_LONG_MIN))) & (d < F.lit(float(_LONG_MAX))),
-                         d.try_cast("long"))
-    return F.when(is_numeric(c) & c.rlike(PLAIN_PATTERN), exact).otherwise(from_double)
+    # Numerals with an exponent go through a decimal, as a double has only 53 bits.
+    with_exponent = F.when(is_numeric(c), c.try_cast("decimal(38,18)").try_cast("long"))
+    return F.when(is_numeric(c) & c.rlike(PLAIN_PATTERN), exact).otherwise(with_exponent)
 
 
 def to_int_trunc(c: Column) -> Column:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.functions.parsing import epoch_ms_to_ntz
 from fleetspark.functions.telemetry import format_epoch_ms
+from fleetspark.operators import drift
 from fleetspark.operators import features as feat
-from fleetspark.operators import labels
+from fleetspark.operators import labels, trips
 from fleetspark.operators.sequence import sequence
 from fleetspark.plans import features as plan
 from fleetspark.plans.training import feature_table
@@ -125,3 +127,25 @@ def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _readings(spark, data_dir).filter(F.col("vehicle_id").isNotNull()).select(
         "reading_id", "vehicle_id", "loaded", "onduty", "ts_ms", "latitude", "longitude")
     return feat.daily_summary(labels.vehicle_sequence(rows))
+
+
+# Features whose distribution is watched; categories are not.
+DRIFT_FEATURES = [*NUMERIC_FEATURES, *INTERVAL_FEATURES]
+
+
+def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load a forklift carried: when, from where to where, how far and how high."""
+    return trips.load_trips(plan.build_features(_readings(spark, data_dir)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how far each model feature has moved from all weeks before, to tell when the load
+    classifier needs training again."""
+    rows = plan.build_features(_readings(spark, data_dir)).where(F.col("ts_ms") > 0)
+    time = epoch_ms_to_ntz(F.col("ts_ms"))
+    named = [F.struct(F.lit(c).alias("feature"), (F.round(F.col(c).cast("double"), 6) + 0.0).alias("value"))
+             for c in DRIFT_FEATURES]
+    values = (rows.select(F.date_sub(F.to_date(time), F.weekday(time)).alias("period"), F.explode(F.array(*named)).alias("v"))
+              .select("period", "v.feature", "v.value"))
+    return drift.distribution_drift(values).withColumnRenamed("period", "week_start").select(
+        "week_start", "feature", "n_current", "n_baseline", "drift")

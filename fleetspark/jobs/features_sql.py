@@ -145,3 +145,41 @@ VEHICLE_DAILY_SUMMARY_SQL = (
     f"lag(longitude) OVER w AS plo FROM duty_readings WHERE vehicle_id IS NOT NULL "
     f"WINDOW w AS ({_W})) t WHERE ts_ms IS NOT NULL GROUP BY vehicle_id, day"
 )
+
+_FIX = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+LOAD_TRIPS_SQL = (
+    "WITH r AS (SELECT *, COALESCE(loaded = 1 AND lag(loaded) OVER w IS DISTINCT FROM 1, false) AS begins "
+    f"FROM ({BUILD_FEATURES_SQL}) f WHERE ts_ms > 0 WINDOW w AS ({_W})), "
+    f"t AS (SELECT *, sum(CAST(begins AS BIGINT)) OVER ({_W} ROWS UNBOUNDED PRECEDING) AS trip, "
+    f"row_number() OVER ({_W}) AS place FROM r), "
+    "x AS (SELECT vehicle_id, trip, place, latitude AS la, longitude AS lo, lag(latitude) OVER v AS pla, "
+    f"lag(longitude) OVER v AS plo FROM t WHERE loaded = 1 AND {_FIX} "
+    "WINDOW v AS (PARTITION BY vehicle_id, trip ORDER BY place)), "
+    "d AS (SELECT vehicle_id, trip, arg_min(la, place) AS a, arg_min(lo, place) AS b, arg_max(la, place) AS c, "
+    "arg_max(lo, place) AS e, COALESCE(sum(2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin((radians(la) - radians(pla)) / 2), 2) "
+    "+ cos(radians(pla)) * cos(radians(la)) * pow(sin((radians(lo) - radians(plo)) / 2), 2))))) "
+    "FILTER (WHERE pla IS NOT NULL), 0.0) AS m FROM x GROUP BY ALL) "
+    "SELECT g.vehicle_id, CAST(g.trip AS BIGINT) AS trip, start_ts_ms, end_ts_ms, n_readings, a AS from_latitude, "
+    "b AS from_longitude, c AS to_latitude, e AS to_longitude, COALESCE(m, 0.0) AS distance_m, max_height FROM ("
+    "SELECT vehicle_id, trip, min(ts_ms) AS start_ts_ms, max(ts_ms) AS end_ts_ms, count(*) AS n_readings, "
+    "max(height) AS max_height FROM t WHERE loaded = 1 GROUP BY vehicle_id, trip) g "
+    "LEFT JOIN d ON d.vehicle_id = g.vehicle_id AND d.trip = g.trip"
+)
+_WATCHED = ["speed", "height", "latitude", "longitude", "hour", "minute", "weekday", "angle", "height_diff",
+            "speed_rolling", "height_rolling"]
+# Every week beside all rows up to it: the largest difference of two running shares.
+FEATURE_DRIFT_SQL = (
+    "WITH r AS (SELECT CAST(date_trunc('week', make_timestamp(ts_ms * 1000)) AS DATE) AS week, * "
+    f"FROM ({BUILD_FEATURES_SQL}) f WHERE ts_ms > 0), "
+    "v AS (" + " UNION ALL ".join(f"SELECT week, '{c}' AS feature, round(CAST({c} AS DOUBLE), 6) AS value FROM r"
+                                  for c in _WATCHED) + "), "
+    "p AS (SELECT w.week AS week_start, feature, value, v.week = w.week AS now FROM v "
+    "JOIN (SELECT DISTINCT week FROM r) w ON v.week <= w.week WHERE w.week > (SELECT min(week) FROM r)), "
+    "s AS (SELECT *, count(value) FILTER (WHERE now) OVER a AS nc, count(value) FILTER (WHERE NOT now) OVER a AS nb, "
+    "count(value) FILTER (WHERE now) OVER b AS c, count(value) FILTER (WHERE NOT now) OVER b AS e FROM p "
+    "WINDOW a AS (PARTITION BY week_start, feature), b AS (PARTITION BY week_start, feature ORDER BY value "
+    "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) "
+    "SELECT week_start, feature, max(nc) AS n_current, max(nb) AS n_baseline, "
+    "max(CASE WHEN nc > 0 AND nb > 0 AND value IS NOT NULL THEN abs(c / nc - e / nb) END) AS drift FROM s GROUP BY ALL "
+    "HAVING bool_or(now)"
+)

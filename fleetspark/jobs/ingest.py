@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import ingest as ops
 from fleetspark.plans import ingest as plan
+from fleetspark.plans.cleaned_table import CleanedTable
 from fleetspark.schema import UPLOAD_FIELDS, VALUE_COLUMNS
 from fleetspark.session import checkpoint, work_dir
 from fleetspark.sources.vehicle_table import VehicleTable
@@ -106,6 +107,16 @@ def append_vehicle_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def clean_stored_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows of all duty periods: cut once before the new uploads, then brought up to date."""
+    table = _table(spark, data_dir)
+    cleaned = CleanedTable(spark, f"{table.root}-cleaned")
+    cleaned.update(table)
+    plan.ingest_batch(*_uploads(spark, data_dir), table)
+    cleaned.update(table)
+    return cleaned.read()
+
+
 def purge_vehicle_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after a purge: no rows, same schema."""
     table = _table(spark, data_dir)

@@ -141,3 +141,8 @@ INGEST_BATCH_TEXT_SQL = (
     f"f.l AS line_no, {_TXT} FROM (SELECT {_TXT}, {_FIRST} AS f FROM ({_TXT_OK}) t "
     f"GROUP BY {_TXT}) g"
 )
+CLEAN_STORED_DATA_SQL = (
+    f"SELECT id, {_VALS} FROM ({APPEND_VEHICLE_DATA_SQL}) a WINDOW w AS (PARTITION BY ffid ORDER BY timestamp, id) "
+    "QUALIFY onduty OR COALESCE(lead(onduty) OVER w, false) OR COALESCE(lag(onduty) OVER w, false) "
+    "OR COALESCE(lag(onduty, 2) OVER w, false)"
+)

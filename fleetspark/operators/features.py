@@ -85,17 +85,17 @@ def time_features(df: DataFrame, ms_col: str = "ts_ms", with_ts: bool = False) -
 EARTH_RADIUS_M = 6371008.8
 
 
-def _valid_fix(lat: Column, lon: Column) -> Column:
+def valid_fix(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180)
 
 
-def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in metres on a sphere of the mean Earth radius."""
+def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_M) -> Column:
+    """Great-circle distance in metres on a sphere, by default of the mean Earth radius."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
 def daily_summary(seq: Sequence) -> DataFrame:
@@ -103,8 +103,8 @@ def daily_summary(seq: Sequence) -> DataFrame:
     metres moved since the previous reading of the same vehicle (both fixes valid; a step is
     counted on the day of its later reading). Readings without a time have no day."""
     n = neighbours(seq, ["latitude", "longitude"], before=1, after=0)
-    step = F.when(_valid_fix(F.col("latitude"), F.col("longitude"))
-                  & _valid_fix(F.col("prev1_latitude"), F.col("prev1_longitude")),
+    step = F.when(valid_fix(F.col("latitude"), F.col("longitude"))
+                  & valid_fix(F.col("prev1_latitude"), F.col("prev1_longitude")),
                   haversine_m(F.col("prev1_latitude"), F.col("prev1_longitude"),
                               F.col("latitude"), F.col("longitude")))
     parts = time_parts(F.col("ts_ms"))

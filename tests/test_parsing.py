@@ -23,6 +23,7 @@ def test_numeric_rule(spark):
 def test_long_truncation_and_range(spark):
     vals = ["1741665615172", "1741665615172.9", "-3.7", "99999999999999999999", "1e3"]
     assert _one(spark, vals, to_long_trunc) == [1741665615172, 1741665615172, -3, None, 1000]
+    assert _one(spark, ["9.007199254740993e15", "-1.5e0", "1e400"], to_long_trunc) == [9007199254740993, -1, None]
 
 
 def test_flags(spark):
