@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.llm.columns import free_name
 from fleetspark.session import checkpoint
 
 # A target: shares by value, or an exponent that evens out the natural shares (1 keeps them).
@@ -75,11 +76,12 @@ def sample_mixture(docs: DataFrame, factors: DataFrame, rate: float | None = Non
     if rate is None:
         rate = 1 / (factors.agg(F.max("factor")).first()[0] or 1.0)
     names = [c for c in factors.columns if c != "factor"]
-    cells = factors.select(*[F.col(c).alias(f"_{c}") for c in names], F.col("factor").alias("_factor"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
+    own = {c: free_name(docs, f"_{c}") for c in factors.columns}
+    cells = factors.select(*[F.col(c).alias(name) for c, name in own.items()])
+    same = [F.col(c).eqNullSafe(F.col(own[c])) for c in names]
     key = F.coalesce(F.col("doc_id").cast("string"), F.col("text").cast("string"), F.lit(""))
     draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    expected = F.col("_factor") * rate
+    expected = F.col(own["factor"]) * rate
     repeats = F.floor(expected) + (draw < expected - F.floor(expected)).cast("long")
     joined = docs.drop("probability", "repeats", "sampled").join(cells, same, "left")
     joined = joined.withColumn("probability", F.least(expected, F.lit(1.0))).withColumn("repeats", repeats)

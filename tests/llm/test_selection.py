@@ -103,3 +103,22 @@ def test_pipeline(spark, tmp_path):
     assert {r["doc_id"] for r in docs.collect()} == set(range(300)) - {3, 12, 20}
     name, mix = corpus_pipeline.STAGES[-1]
     assert 0 < mix(spark, docs, str(tmp_path)).count() <= docs.count()
+
+
+def test_stages_with_odd_rows_and_clashing_columns(spark, tmp_path):
+    rnd = random.Random(8)
+    long = " ".join(prose(rnd, 40_000))
+    rows = [(i, t, "en", s) for i, (t, s) in enumerate([(None, "a"), ("", None), (long, "a"), (long + " end", "b"), ("one", "b")])]
+    own = ["_row", "_score", "_factor", "_source", "__source", "group", "row"]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in own)
+    docs = spark.createDataFrame([(*r, *own) for r in rows], schema)
+    spark.createDataFrame([(r[0], 1) for r in rows], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("q", "one")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    want = [{0, 1, 2, 3, 4}, {1, 2, 3, 4}, {0, 1, 2, 4}, {0, 1, 2, 3}]
+    for (name, stage), ids in zip(corpus_pipeline.STAGES, [*want, None]):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns[:len(docs.columns)] == docs.columns
+        found = left.collect()
+        assert all([r[c] for c in own] == own for r in found)
+        assert ids is None or {r["doc_id"] for r in found} == ids, name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
