@@ -8,9 +8,13 @@
 3. **Candidates.** Classes that share a band key may be similar. Each is linked to the smallest
    of its bucket, never to all others, and the connected groups of these links hold every
    candidate pair.
-4. **Verification.** Within a group, pairs whose sketches are far apart are ruled out; the others
-   are decided by the sizes of the full sets' intersections. A large group is split into blocks,
-   and each task compares two blocks. Tasks return links that span what they found, not pairs.
+4. **Verification.** Pairs whose sketches are far apart are ruled out; the others are decided by the
+   sizes of the full sets' intersections. Tasks return links that span what they found, not pairs.
+   A small group is compared as a whole. A large one is dealt into blocks, and each block is
+   compared with itself and with a few representatives of the group, which links most copies. What
+   is left are buckets of members that no links connect yet. There, members outside the bucket's
+   largest connected part are compared with all others. So the copies made of a text don't grow with
+   the number of its near-duplicates.
 5. The connected components of these links are the near-duplicate groups.
 
 With 32 bands of 5 samples a pair of similarity 0.8 shares no band once in 300,000 times.
@@ -22,7 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.components import connected_components
@@ -38,6 +42,8 @@ PERCENT = 80
 RULED_OUT = 0.55
 # Upper bounds of one block of a candidate group.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 400_000
+# One member in so many of a block is a representative of its group.
+REPRESENTED = 16
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -65,7 +71,7 @@ def near_copies(docs: DataFrame, shingle: int = 5) -> DataFrame:
     groups = checkpoint(connected_components(
         keys.join(buckets, ["band", "key"]).select(F.col("doc_id").alias("a"), F.col("least").alias("b"))))
 
-    links = _verified(texts, firsts, groups, shingle)
+    links = _verified(texts, firsts, keys, groups, shingle)
     components = connected_components(links).toDF("first_id", "component_id")
     grouped = (classes.join(components, "first_id", "left")
                .select("set_a", "set_b", F.coalesce("component_id", "first_id").alias("component_id")))
@@ -79,18 +85,61 @@ def near_copies(docs: DataFrame, shingle: int = 5) -> DataFrame:
                       F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _verified(texts: DataFrame, firsts: DataFrame, groups: DataFrame, shingle: int) -> DataFrame:
+def _blocks(docs: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(docs / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _verified(texts: DataFrame, firsts: DataFrame, keys: DataFrame, groups: DataFrame, shingle: int) -> DataFrame:
     """Links that span the groups' truly similar pairs."""
     members = groups.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
-    sizes = members.groupBy("component").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = (members.join(sizes, "component").withColumn("block", block)
-               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-               .where("blocks = 1 or other <> block")
-               .select(F.col("node").alias("doc_id"), "component", "sketch",
-                       F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
-    return (texts.join(members, "doc_id").groupBy("component", "x", "y")
+    large = members.groupBy("component").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")).where("blocks > 1")
+    members = checkpoint(members.join(large, "component", "left").fillna(1, ["blocks"]))
+
+    speaks = (F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * REPRESENTED) == 0)
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    links = checkpoint(_compared(texts, members.select(
+        "node", "sketch", F.col("node").alias("part"), F.col("component").alias("place"),
+        F.explode(F.when(speaks, every).otherwise(own)).alias("x"), F.lit(0).alias("y")), shingle))
+
+    members = members.where("blocks > 1").drop("component", "blocks")
+    if members.isEmpty():
+        return links
+    parts = connected_components(links.join(members.select(F.col("node").alias("a")), "a", "left_semi"))
+    members = checkpoint(members.join(parts, "node", "left").select(
+        "node", "n_shingles", "sketch", F.coalesce("component", "node").alias("part")))
+    return links.union(_compared(texts, _unconnected(keys, members), shingle))
+
+
+def _unconnected(keys: DataFrame, members: DataFrame) -> DataFrame:
+    """Where to compare the members of buckets that have more than one connected ``part``."""
+    keys = keys.withColumnRenamed("doc_id", "node")
+    mark = F.sum(F.xxhash64("node").cast("decimal(38,0)"))
+    parts = keys.join(members.drop("sketch"), "node").groupBy("band", "key", "part").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), mark.alias("mark"))
+    buckets = parts.groupBy("band", "key").agg(
+        F.max(F.struct("n", "part", "shingles")).alias("main"), F.sum("n").alias("n"),
+        F.sum("shingles").alias("shingles"), F.sum("mark").alias("mark")).where("n > main.n")
+    # Buckets of the same members are compared once.
+    buckets = buckets.groupBy("mark", "n", "shingles", "main").agg(F.min(F.struct("band", "key")).alias("at"))
+    buckets = checkpoint(buckets.select(
+        "at.*", F.col("main.part").alias("main"), F.monotonically_increasing_id().alias("place"),
+        _blocks(F.col("main.n"), F.col("main.shingles")).alias("inner"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("outer")))
+    inside = F.col("part") == F.col("main")
+    last = F.col("inner") + F.col("outer") - 1
+    block = F.when(inside, F.pmod(F.xxhash64("node"), F.col("inner"))).otherwise(
+        F.col("inner") + F.pmod(F.xxhash64("node"), F.col("outer"))).cast("int")
+    return (keys.join(buckets, ["band", "key"]).join(members, "node").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.when(inside, F.col("inner")).otherwise(0), last)))
+            .where("other <> block")
+            .select("node", "sketch", "part", "place", F.least("block", "other").alias("x"),
+                    F.greatest("block", "other").alias("y")))
+
+
+def _compared(texts: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
+    """Links between ``part``s, among members with the same ``place``, ``x`` and ``y``."""
+    return (texts.join(members.withColumnRenamed("node", "doc_id"), "doc_id").groupBy("place", "x", "y")
             .applyInArrow(lambda table: _compare(table, shingle), "a long, b long"))
 
 
@@ -182,7 +231,7 @@ def _common(codes: np.ndarray, first: np.ndarray, one: int, others: np.ndarray,
 
 
 def _compare(table: pa.Table, shingle: int) -> pa.Table:
-    """Links that span the similar pairs among one or two blocks of a candidate group."""
+    """Links that span the similar pairs of a table's texts, but for those within one ``part``."""
     table = table.sort_by("doc_id")
     ids = table["doc_id"].to_numpy()
     hashes, first = _shingles(table["text"], shingle)
@@ -190,7 +239,7 @@ def _compare(table: pa.Table, shingle: int) -> pa.Table:
     values, codes = np.unique(hashes, return_inverse=True)
     marks = np.zeros(len(values), dtype=bool)
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(n, -1)
-    group = np.arange(n)
+    group = np.unique(table["part"].to_numpy(), return_inverse=True)[1]
     links = []
     for i in range(n - 1):
         # Full sets are compared only where sizes and sketches are close and no link leads there yet.
