@@ -24,7 +24,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vehicle_seq(spark, data_dir):
-    return labels.vehicle_sequence(plan.forklift_readings(_readings(spark, data_dir)))
+    """What the label queries read of each vehicle's readings, in order."""
+    rows = plan.forklift_readings(_readings(spark, data_dir))
+    return labels.vehicle_sequence(rows.select("reading_id", "vehicle_id", "loaded", "ts_ms"))
 
 
 def fill_label_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

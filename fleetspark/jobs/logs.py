@@ -86,16 +86,17 @@ def union_vehicle_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = plan.cut_duty_periods(*_inputs(spark, data_dir)).rows
+    rows = plan.cut_duty_periods(*_inputs(spark, data_dir), columns=["ts_ms"]).rows
     return plan.number_by_time(rows).select("category", "pos", "source_file", "seq", "ts_ms")
 
 
 def retention_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duty.retention_by_file(plan.cut_duty_periods(*_inputs(spark, data_dir)).marked)
+    cut = plan.cut_duty_periods(*_inputs(spark, data_dir), columns=[])
+    return duty.retention_by_file(cut.files, cut.ordered, cut.rows)
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = plan.cut_duty_periods(*_inputs(spark, data_dir)).rows
+    rows = plan.cut_duty_periods(*_inputs(spark, data_dir), columns=["onduty", "ts_ms"]).rows
     return plan.category_summary(rows)
 
 

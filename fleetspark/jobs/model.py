@@ -44,8 +44,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = _readings(spark, data_dir)
     loaded, null_vehicle = (readings.filter(F.col("category") == "forklifts")
                             .agg(F.count("*"), F.count_if(F.col("vehicle_id").isNull())).first())
-    repaired = (fill_label_gaps(vehicle_sequence(feature_plan.forklift_readings(readings)))
-                .filter(F.col("filled")).count())
+    labelled = feature_plan.forklift_readings(readings).select("reading_id", "vehicle_id", "loaded", "ts_ms")
+    repaired = fill_label_gaps(vehicle_sequence(labelled)).filter(F.col("filled")).count()
     left = _features(spark, data_dir).count()
     test = math.ceil(round(0.2 * left, 9))
     return spark.createDataFrame(

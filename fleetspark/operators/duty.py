@@ -72,13 +72,17 @@ def duty_period_spans(seq: Sequence) -> DataFrame:
                     F.col("n_rows").cast("long").alias("n_rows")))
 
 
-def retention_by_file(marked: DataFrame) -> DataFrame:
-    """Per (category, file): rows in, rows kept and the percentage kept."""
-    return (marked.groupBy("category", "source_file")
-            .agg(F.count("*").alias("rows_in"), F.count_if(F.col("keep")).alias("rows_kept"))
-            .select("category", "source_file", F.col("rows_in").cast("long"),
-                    F.col("rows_kept").cast("long"),
-                    (F.lit(100.0) * F.col("rows_kept") / F.col("rows_in")).alias("pct_kept")))
+def retention_by_file(files: DataFrame, rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per (category, file) of ``files`` with any ``rows``: rows in, rows kept and the percentage
+    kept. ``kept`` has the rows of each category that passed the cut."""
+    rows_in = rows.groupBy("source_file").agg(F.count("*").alias("rows_in"))
+    left = kept.groupBy(F.col("category").alias("_category"), F.col("source_file").alias("_file")).agg(
+        F.count("*").alias("_kept"))
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("source_file") == F.col("_file"))
+    rows_kept = F.coalesce("_kept", F.lit(0)).cast("long")
+    return (files.join(rows_in, "source_file").join(left, same, "left")
+            .select("category", "source_file", F.col("rows_in").cast("long"), rows_kept.alias("rows_kept"),
+                    (F.lit(100.0) * rows_kept / F.col("rows_in")).alias("pct_kept")))
 
 
 def reading_gaps(rows: DataFrame, longer_than_ms: int = 30_000) -> DataFrame:

@@ -28,7 +28,7 @@ ROW_COLUMNS = ["category", "source_file", "seq", *TELEMETRY_COLUMNS]
 @dataclass
 class Consolidation:
     rows: DataFrame          # union_vehicle_logs: kept rows tagged with category
-    marked: DataFrame        # every usable row of the processed files, with ``keep``
+    ordered: DataFrame       # every usable row of the processed files, stored in file order
     files: DataFrame         # (category, source_file) processed
 
 
@@ -47,14 +47,17 @@ def processable_files_rows(lines: DataFrame) -> DataFrame:
 
 
 def cut_duty_periods(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
-                     bucket_rows: int | None = None, facts: DataFrame | None = None) -> Consolidation:
+                     bucket_rows: int | None = None, facts: DataFrame | None = None,
+                     columns: list[str] = TELEMETRY_COLUMNS) -> Consolidation:
+    """The duty cut of every processed file. Only ``columns`` and what the cut itself needs are
+    sorted and stored."""
+    columns = [c for c in TELEMETRY_COLUMNS if c in {*columns, "onduty", "ts_ms"}]
     files = checkpoint(logs.fleet_files(manifest, listing, facts or logs.file_facts(lines)))
     typed = logs.type_log_rows(usable_rows(lines, files))
-    marked = duty.mark_on_duty_periods(duty.file_sequence(typed, bucket_rows))
-    per_file = marked.select("source_file", "seq", *TELEMETRY_COLUMNS, "keep")
-    tagged = join_small(per_file, files, "source_file")
-    rows = tagged.filter(F.col("keep")).select(*ROW_COLUMNS)
-    return Consolidation(rows=rows, marked=tagged, files=files)
+    ordered = duty.file_sequence(typed.select("source_file", "seq", *columns), bucket_rows)
+    kept = duty.mark_on_duty_periods(ordered).filter("keep").select("source_file", "seq", *columns)
+    rows = join_small(kept, files, "source_file").select("category", "source_file", "seq", *columns)
+    return Consolidation(rows=rows, ordered=ordered.df, files=files)
 
 
 def number_by_time(rows: DataFrame, bucket_rows: int | None = None) -> DataFrame:
@@ -104,7 +107,8 @@ def consolidate_fleet(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
     status = logs.select_fleet_files(manifest, listing)
     report = ConsolidationReport(
         rows=rows,
-        retention=duty.retention_by_file(cut.marked),
+        # The rows are held already, so the cut isn't made again for the report.
+        retention=duty.retention_by_file(cut.files, cut.ordered, rows),
         summary=category_summary(rows),
         missing=status.filter(F.col("status") == "missing"),
         quarantined=logs.quarantine_bad_files(manifest, listing, facts),
