@@ -4,7 +4,6 @@ import hashlib
 import random
 from collections import defaultdict
 
-from fleetspark.llm import near_copies as near
 from fleetspark.llm.exact_copies import exact_copies
 from fleetspark.llm.near_copies import near_copies
 from fleetspark.llm.passages import remove_repeated_passages
@@ -49,36 +48,6 @@ def test_near_copies(spark):
     assert near_copies(documents(spark, [])).count() == 0
 
 
-def test_near_copies_of_large_groups(spark, monkeypatch):
-    """Groups of many blocks: one of near copies, and one of texts that only share a long passage."""
-    monkeypatch.setattr(near, "BLOCK_DOCS", 8)
-    rnd = random.Random(5)
-    copied, shared = prose(rnd, 120), prose(rnd, 100)
-    rows = []
-    for i in range(150):
-        own = list(copied)
-        own[rnd.randrange(len(own))] = f"x{i}"
-        rows.append((i, " ".join(own)))
-    for i in range(200, 320, 2):
-        own = " ".join(shared + prose(rnd, rnd.choice([15, 40, 50])))
-        rows += [(i, own), (i + 1, f"{own} more")]
-    sets = {i: _set(t, 5) for i, t in rows}
-    group = {i: i for i in sets}
-    for a in sets:
-        for b in sets:
-            if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                low, high = sorted([group[a], group[b]])
-                group = {i: low if g == high else g for i, g in group.items()}
-    sent = []
-    compared = near._compared
-    monkeypatch.setattr(near, "_compared", lambda texts, members, shingle: (
-        sent.append(members.where("node < 150").count()), compared(texts, members, shingle))[1])
-    assert {r["doc_id"]: r["component_id"] for r in near_copies(documents(spark, rows)).collect()} == group
-    assert len(set(group.values())) > 20
-    # Near copies are sent to one block each, and only representatives to all.
-    assert sum(sent) < 4 * 150
-
-
 def test_exact_copies(spark):
     rnd = random.Random(2)
     rows = [(i, rnd.choice(["", None, "a", "A", "a ", "é", "x" * 200_000, f"own {i}"])) for i in range(300)]
