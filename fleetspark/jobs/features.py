@@ -9,7 +9,7 @@ from fleetspark.functions.parsing import epoch_ms_to_ntz
 from fleetspark.functions.telemetry import format_epoch_ms
 from fleetspark.operators import drift
 from fleetspark.operators import features as feat
-from fleetspark.operators import labels, trips
+from fleetspark.operators import labels, places, proximity, trips
 from fleetspark.operators.sequence import sequence
 from fleetspark.plans import features as plan
 from fleetspark.plans.training import feature_table
@@ -140,6 +140,21 @@ def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.load_trips(plan.build_features(_readings(spark, data_dir)))
 
 
+def loading_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where forklifts regularly pick up and set down loads."""
+    return places.loading_places(load_trips(spark, data_dir))
+
+
+def material_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads carried between the loading places, with way and time, to plan the site's layout."""
+    return places.material_flow(load_trips(spark, data_dir))
+
+
+def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that came dangerously close to each other, per day, to separate lanes."""
+    return proximity.encounters(_readings(spark, data_dir))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, how far each model feature has moved from all weeks before, to tell when the load
     classifier needs training again."""

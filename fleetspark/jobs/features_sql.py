@@ -183,3 +183,45 @@ FEATURE_DRIFT_SQL = (
     "max(CASE WHEN nc > 0 AND nb > 0 AND value IS NOT NULL THEN abs(c / nc - e / nb) END) AS drift FROM s GROUP BY ALL "
     "HAVING bool_or(now)"
 )
+
+
+def _metres(a: str, b: str) -> str:
+    return (f"(2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin((radians({b}.latitude) - radians({a}.latitude)) / 2), 2) "
+            f"+ cos(radians({a}.latitude)) * cos(radians({b}.latitude)) "
+            f"* pow(sin((radians({b}.longitude) - radians({a}.longitude)) / 2), 2)))))")
+
+
+VEHICLE_ENCOUNTERS_SQL = (
+    f"WITH r AS (SELECT * FROM duty_readings WHERE vehicle_id IS NOT NULL AND ts_ms > 0 AND {_FIX}), "
+    f"p AS (SELECT CAST(make_timestamp(least(a.ts_ms, b.ts_ms) * 1000) AS DATE) AS day, a.vehicle_id AS vehicle_a, "
+    f"b.vehicle_id AS vehicle_b, {_metres('a', 'b')} AS m, a.reading_id AS ra, b.reading_id AS rb FROM r a JOIN r b "
+    "ON b.ts_ms BETWEEN a.ts_ms - 5000 AND a.ts_ms + 5000 WHERE a.vehicle_id < b.vehicle_id AND (a.speed > 0 OR b.speed > 0)) "
+    "SELECT day, vehicle_a, vehicle_b, m AS closest_m, ra AS reading_a, rb AS reading_b FROM p WHERE m <= 20 "
+    "QUALIFY row_number() OVER (PARTITION BY day, vehicle_a, vehicle_b ORDER BY m, ra, rb) = 1"
+)
+# Each dense position takes the smallest number that it can reach; the few steps of a chain are followed in full.
+_PLACED = (
+    f"t AS (SELECT * FROM ({LOAD_TRIPS_SQL}) l), "
+    "e AS (SELECT from_latitude AS latitude, from_longitude AS longitude, 1 AS pickup FROM t WHERE from_latitude IS NOT NULL "
+    "UNION ALL SELECT to_latitude, to_longitude, 0 FROM t WHERE to_latitude IS NOT NULL), "
+    "k AS (SELECT *, row_number() OVER (ORDER BY latitude, longitude) AS i FROM "
+    "(SELECT latitude, longitude, count(*) AS n FROM e GROUP BY ALL) g), "
+    f"near AS (SELECT a.i, b.i AS j, b.n FROM k a JOIN k b ON abs(a.latitude - b.latitude) < 0.0001 WHERE {_metres('a', 'b')} <= 5), "
+    "dense AS (SELECT i FROM near GROUP BY i HAVING sum(n) >= 5), "
+    "links AS (SELECT i, j FROM near WHERE i IN (FROM dense) AND j IN (FROM dense)), "
+    "reach AS (SELECT i, j FROM links UNION SELECT r.i, l.j FROM reach r JOIN links l ON l.i = r.j), "
+    "d AS (SELECT i, dense_rank() OVER (ORDER BY min(j)) AS place FROM reach GROUP BY i), "
+    "m AS (SELECT latitude, longitude, coalesce(d.place, (SELECT min(d.place) FROM near JOIN d ON d.i = near.j WHERE near.i = k.i)) "
+    "AS place FROM k LEFT JOIN d ON d.i = k.i)"
+)
+LOADING_PLACES_SQL = (
+    f"WITH RECURSIVE {_PLACED} SELECT place, CAST(sum(pickup) AS BIGINT) AS n_pickups, "
+    "CAST(sum(1 - pickup) AS BIGINT) AS n_setdowns, avg(e.latitude) AS latitude, avg(e.longitude) AS longitude "
+    "FROM e JOIN m ON m.latitude = e.latitude AND m.longitude = e.longitude WHERE place IS NOT NULL GROUP BY place"
+)
+MATERIAL_FLOW_SQL = (
+    f"WITH RECURSIVE {_PLACED} SELECT coalesce(a.place, 0) AS from_place, coalesce(b.place, 0) AS to_place, count(*) AS n_trips, "
+    "count(DISTINCT vehicle_id) AS n_vehicles, avg(distance_m) AS mean_distance_m, avg(end_ts_ms - start_ts_ms) / 1000 AS mean_duration_s "
+    "FROM t LEFT JOIN m a ON a.latitude = from_latitude AND a.longitude = from_longitude "
+    "LEFT JOIN m b ON b.latitude = to_latitude AND b.longitude = to_longitude GROUP BY ALL"
+)

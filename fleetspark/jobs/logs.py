@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import duty
+from fleetspark.operators import duty, faults
 from fleetspark.plans import consolidate as plan
 from fleetspark.session import use_utc, work_dir
 from fleetspark.sources import logs
@@ -136,3 +136,13 @@ def duty_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = plan.processable_files_rows(read_table(spark, data_dir, "log_lines"))
     return duty.reading_gaps(rows.select("source_file", "seq",
                                          logs.to_long_trunc(F.col("ts_ms")).alias("ts_ms")))
+
+
+def sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, unreadable and impossible values of each vehicle's sensors, to find those in need of repair."""
+    return faults.sensor_faults(logs.scan_raw_logs(read_table(spark, data_dir, "log_lines")))
+
+
+def fleet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles were on duty at once for how long, to decide how many the site needs."""
+    return plan.fleet_demand(*_inputs(spark, data_dir))

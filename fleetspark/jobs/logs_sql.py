@@ -193,3 +193,25 @@ DUTY_GAP_REPORT_SQL = (
     f"SELECT source_file FROM ({RAW_LINES_SQL}) w WHERE n_fields > 8)) t WHERE ts > 0 "
     f"WINDOW o AS (PARTITION BY source_file ORDER BY ts, seq)) g WHERE ts - before_ts > 30000"
 )
+
+_LIMITS = {"height": "{d} > 6.7", "loaded": "{d} NOT IN (0, 1)", "onduty": "{d} NOT IN (0, 1)",
+           "ts_ms": "COALESCE({l} < 1, true)", "latitude": "abs({d}) > 90", "longitude": "abs({d}) > 180", "speed": "{d} > 20"}
+SENSOR_FAULTS_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{f}' AS field, count(*) AS n_lines, count(*) FILTER (WHERE {f} IS NULL) AS n_missing, "
+    f"count(*) FILTER (WHERE NOT regexp_full_match({f}, '{_NUM}')) AS n_unreadable, count(*) FILTER (WHERE "
+    f"regexp_full_match({f}, '{_NUM}') AND {test.format(d=f'({_dbl(f)})', l=f'({_long(f)})')}) AS n_impossible "
+    f"FROM ({RAW_LINES_SQL}) r GROUP BY source_file" for f, test in _LIMITS.items())
+
+# Between two times at which any vehicle's duty starts or ends, the number on duty is constant.
+FLEET_DEMAND_SQL = (
+    f"WITH r AS (SELECT *, row_number() OVER ({_ORDER}) - row_number() OVER (PARTITION BY source_file, onduty = 1 "
+    f"ORDER BY ts_ms, seq) AS run FROM ({_TYPED}) t WHERE ts_ms > 0), "
+    "p AS (SELECT f.category, min(ts_ms) AS a, max(ts_ms) AS b FROM r "
+    f"JOIN ({_FILES}) f ON f.source_file = r.source_file WHERE onduty = 1 GROUP BY f.category, f.source_file, run), "
+    "c AS (SELECT category, since, lead(since) OVER (PARTITION BY category ORDER BY since) AS til FROM "
+    "(SELECT category, a AS since FROM p UNION SELECT category, b FROM p) u), "
+    "n AS (SELECT c.category, since, til - since AS ms, count(*) AS n FROM c JOIN p ON p.category = c.category AND a <= since AND b > since "
+    "GROUP BY ALL) "
+    "SELECT category, n_vehicles, CAST(sum(ms) AS BIGINT) AS duration_ms, min(since) AS first_ts_ms FROM n, "
+    "(SELECT unnest(range(1, (SELECT max(n) + 1 FROM n))) AS n_vehicles) k WHERE n >= n_vehicles GROUP BY ALL"
+)

@@ -141,6 +141,18 @@ def score_saved_model(spark: SparkSession, data_dir: str,
         F.col("predicted").alias("prediction"))
 
 
+def predict_missing_loads(spark: SparkSession, data_dir: str,
+                          params: BoosterParams = BoosterParams()) -> DataFrame:
+    """Whether forklifts carried a load where their sensor gave no value, by the saved model."""
+    _, _, model = _split_and_fit(spark, data_dir, params)
+    path = work_dir(spark, "load_model")
+    model.save(path)
+    rows = plan.model_rows(feature_plan.unlabelled_features(_readings(spark, data_dir)))
+    return score(LoadModel.load(spark, path), rows).select(
+        "reading_id", "vehicle_id", F.col("probability_1").alias("probability"),
+        F.col("predicted").alias("prediction"))
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str,
                        params: BoosterParams = BoosterParams()) -> DataFrame:
     run = plan.train_and_evaluate(_readings(spark, data_dir), work_dir(spark, "load_model"), params)

@@ -7,7 +7,7 @@ rows plus a few edge rows around each period, judged on neighbours in that order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators.sequence import GPOS, POS, Sequence, group_scan, neighbours, sequence
@@ -95,5 +95,27 @@ def reading_gaps(rows: DataFrame, longer_than_ms: int = 30_000) -> DataFrame:
                     gap.alias("gap_ms"), F.col("prev1_seq").alias("start_seq"), F.col("seq").alias("end_seq")))
 
 
+def fleet_demand(periods: DataFrame) -> DataFrame:
+    """For how long at least 1, 2, ... vehicles of a category were on duty at once, and since when.
+
+    ``periods`` has ``category``, ``start_ts_ms`` and ``end_ts_ms`` of each vehicle's duty periods, which
+    don't overlap. Periods without a length don't count.
+    """
+    ends = F.array(F.struct(F.col("start_ts_ms").alias("ts_ms"), F.lit(1).alias("change")),
+                   F.struct(F.col("end_ts_ms").alias("ts_ms"), F.lit(-1).alias("change")))
+    changes = (periods.where(F.col("end_ts_ms") > F.col("start_ts_ms")).select("category", F.explode(ends).alias("e"))
+               .groupBy("category", "e.ts_ms").agg(F.sum("e.change").alias("change")))
+    seq = sequence(changes, ["category"], [F.col("ts_ms").asc()])
+    rows = group_scan(seq, neighbours(seq, ["ts_ms"], before=0, after=1), F.col("change"), "n_now")
+    exact = rows.where("n_now > 0").groupBy("category", "n_now").agg(
+        F.sum(F.col("next1_ts_ms") - F.col("ts_ms")).alias("ms"), F.min("ts_ms").alias("since"))
+    # One row per number of vehicles at most: few enough for a window.
+    more = Window.partitionBy("category").orderBy(F.col("n_now").desc())
+    fewer = F.coalesce(F.lead("n_now").over(more), F.lit(0))
+    return exact.select("category", F.sum("ms").over(more).alias("duration_ms"), F.min("since").over(more).alias("first_ts_ms"),
+                        F.sequence(fewer + 1, F.col("n_now")).alias("numbers")).select(
+        "category", F.explode("numbers").alias("n_vehicles"), "duration_ms", "first_ts_ms")
+
+
 __all__ = ["file_sequence", "mark_on_duty_periods", "mark_on_duty_context", "duty_transitions",
-           "duty_period_spans", "reading_gaps", "retention_by_file", "POS"]
+           "fleet_demand", "duty_period_spans", "reading_gaps", "retention_by_file", "POS"]

@@ -60,6 +60,14 @@ def cut_duty_periods(lines: DataFrame, listing: DataFrame, manifest: DataFrame,
     return Consolidation(rows=rows, ordered=ordered.df, files=files)
 
 
+def fleet_demand(lines: DataFrame, listing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Vehicles on duty at once, from the timed rows of every processed file; each file is one vehicle."""
+    files = checkpoint(logs.fleet_files(manifest, listing, logs.file_facts(lines)))
+    typed = logs.type_log_rows(usable_rows(lines, files)).select("source_file", "seq", "onduty", "ts_ms")
+    periods = duty.duty_period_spans(duty.file_sequence(typed.where(F.col("ts_ms") > 0)))
+    return duty.fleet_demand(join_small(periods, files, "source_file"))
+
+
 def number_by_time(rows: DataFrame, bucket_rows: int | None = None) -> DataFrame:
     """Adds ``pos``: 1-based per category by ``ts_ms`` (nulls last), ``source_file``, ``seq``."""
     seq = sequence(rows, ["category"], [F.col("ts_ms").asc_nulls_last(),

@@ -74,5 +74,11 @@ def per_vehicle_motion(readings: DataFrame, bucket_rows: int | None = None) -> D
     return feat.motion_features(seq)
 
 
-__all__ = ["build_features", "build_features_global", "fill_label_gaps_global",
+def unlabelled_features(readings: DataFrame) -> DataFrame:
+    """Features of the forklift readings without a label. No reading is dropped for its label, so each
+    has its true neighbours."""
+    return _finish(per_vehicle_motion(readings)).where(F.col("loaded").isNull())
+
+
+__all__ = ["unlabelled_features", "build_features", "build_features_global", "fill_label_gaps_global",
            "rolling_means_global", "per_vehicle_motion", "neighbours", "FEATURE_COLUMNS"]
