@@ -34,7 +34,7 @@ def test_job_matches_sql(spark, data_root, module, name, job, sql):
 
 SEQUENCE_JOBS = ["on_duty_periods", "duty_period_spans", "consolidate_fleet", "label_run_ids",
                  "build_features", "build_features_global", "roc_auc", "assign_row_ids", "load_trips",
-                 "feature_drift"]
+                 "feature_drift", "fleet_demand", "loading_places"]
 
 
 @pytest.mark.parametrize("name", SEQUENCE_JOBS)
