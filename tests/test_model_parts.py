@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from fleetspark.operators import metrics, preprocessing as prep
+from fleetspark.operators import metrics, preprocessing as prep, split
 from fleetspark.operators.model import class_weight, preprocessing_stages, sparse_parts
 from fleetspark.operators.split import stratified_split, holdout_quota
 from fleetspark.schema import CATEGORICAL_FEATURES, INTERVAL_FEATURES, NUMERIC_FEATURES
@@ -65,6 +65,24 @@ def test_quota_and_split(spark):
     assert sum(v == "test" for v in a.values()) == 21
 
 
+def test_split_ranks_only_the_rows_near_the_quota(spark, monkeypatch):
+    n_ranked, sequence = [], split.sequence
+    monkeypatch.setattr(split, "sequence", lambda df, *order: n_ranked.append(df.count()) or sequence(df, *order))
+    keys = [*range(3000), *[7] * 500, *[None] * 300]
+    rows = [(key, None if i % 50 == 0 else int(i % 7 < 3)) for i, key in enumerate(keys)]
+    df = spark.createDataFrame(rows, "reading_id long, label int")
+    hashes = {r[0]: r[1] for r in df.select("reading_id", F.xxhash64(F.lit(42), "reading_id")).distinct().collect()}
+    quota = holdout_quota({v: sum(label == v for _, label in rows) for v in (0, 1, None)})
+    want = [(key, label, "train") for key, label in rows if label is None]
+    for value in (0, 1):
+        ranked = sorted((key for key, label in rows if label == value), key=lambda k: (hashes[k], k or 0))
+        want += [(key, value, "test" if i < quota[value] else "train") for i, key in enumerate(ranked)]
+    assert sorted(map(tuple, stratified_split(df).collect()), key=repr) == sorted(want, key=repr)
+    assert n_ranked[0] < 1000
+    few = stratified_split(df.where("reading_id = 5 and label is not null")).collect()
+    assert [r["split"] for r in few] == ["test"]
+
+
 def test_scalers_and_imputers(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     assert prep.fit_quantiles_exact(df, ["x"])["x"] == [1.75, 2.5, 4.75]
