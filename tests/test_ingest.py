@@ -51,6 +51,19 @@ def test_row_reasons(spark):
     assert [r["reason"] for r in rows.collect()] == [*FAULTS.values()]
 
 
+def test_typing_is_built_once_for_all_batches(spark, monkeypatch):
+    _, lines = _uploads(spark, UPLOADS)
+    first = ops.cast_rows(ops.split_fields(lines))
+
+    def built_again(column):
+        raise AssertionError("built again")
+
+    monkeypatch.setattr(ops, "to_timestamp_text", built_again)
+    again = ops.cast_rows(ops.split_fields(lines.filter("upload_id = 2")))
+    assert again.schema == first.schema
+    assert [r["reason"] for r in again.filter("line_no > 1").orderBy("line_no").collect()] == [*FAULTS.values()]
+
+
 def test_quoted_fields(spark):
     long = "x," * 50_000
     cases = {'a,b': ["a", "b"], f'"{long}",b': [long, "b"], '"say ""hi"", now",,""': ['say "hi", now', "", ""],
